@@ -6,6 +6,7 @@ The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -66,6 +67,10 @@ def _normal(v):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_normal(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
         try:
             return v.item()
@@ -88,6 +93,8 @@ def _close(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
