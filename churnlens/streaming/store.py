@@ -1,0 +1,173 @@
+"""Keyed Parquet tables that absorb review batches by rewriting only what a batch touches.
+
+A review store keeps three tables under one folder, each hash-partitioned
+into ``buckets`` folders:
+
+* ``reviews``: one merged row per review id (every field its largest
+  non-null value so far, plus ``review_time``), bucketed by review id;
+* ``members``: the rows an entity's summary is computed from (one per merged
+  review that belongs to an entity), bucketed by entity key;
+* the caller's summary table, one row per entity, bucketed the same way.
+
+A batch of raw review rows is merged into the reviews it names, which yields
+each touched review's old and new version. Members of those reviews are
+replaced, the touched entities' summaries recomputed from their members, and
+only the affected bucket folders rewritten (dynamic partition overwrite).
+
+Every step is idempotent: merging takes maxima and membership is replaced per
+review id. The reviews table is written last, so a batch that fails part way
+is re-applied from the same old versions. A micro-batch replayed after a
+restart, or the same rows merged twice, therefore changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from churnlens.functions.columns import parse_event_time
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str | Column, buckets: int) -> Column:
+    c = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _nullable(fields) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
+
+
+def _buckets(df: DataFrame) -> list[int]:
+    """The bucket numbers present in ``df`` (at most ``buckets`` values)."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+def overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replace exactly the bucket folders present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(BUCKET).parquet(path))
+
+
+def upsert_by_key(spark: SparkSession, path: str, key: str, touched: DataFrame, rows: DataFrame,
+                  buckets: int) -> None:
+    """Replace the rows of the ``touched`` keys by ``rows`` in a table bucketed by ``key``.
+
+    Keys in ``touched`` but absent from ``rows`` are deleted. Every touched
+    bucket gets a marker row (null key) so that a bucket left empty is still
+    rewritten; readers drop rows with a null key.
+    """
+    schema = _nullable([*rows.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    touched = touched.select(key).distinct().withColumn(BUCKET, bucket_of(key, buckets))
+    hit = _buckets(touched)
+    if not hit:
+        return
+    current = _read(spark, path, schema).filter(F.col(BUCKET).isin(hit))
+    kept = current.filter(F.col(key).isNotNull()).join(touched.select(key), key, "left_anti")
+    fresh = rows.join(touched.select(key), key, "left_semi").withColumn(BUCKET, bucket_of(key, buckets))
+    markers = spark.createDataFrame([tuple([None] * len(rows.columns)) + (b,) for b in hit], schema)
+    overwrite_buckets(kept.unionByName(fresh).unionByName(markers), path)
+
+
+def read_keyed(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """A keyed table without its bucket column and marker rows."""
+    return spark.read.parquet(path).filter(F.col(key).isNotNull()).drop(BUCKET)
+
+
+class ReviewStore:
+    """Merged reviews and the per-entity rows derived from them, updated batch by batch.
+
+    ``fields`` are the raw review columns to merge; ``key`` names the entity
+    column of a member row, computed by ``key_of`` from a merged review, which
+    belongs to its entity when ``belongs`` holds; ``member_columns`` maps
+    member columns to expressions over the merged review.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fields: Sequence[str], key: str | None = None,
+                 key_of: Column | None = None, belongs: Column | None = None,
+                 member_columns: dict[str, Column] | None = None, buckets: int = 16):
+        self.spark, self.root, self.fields, self.key = spark, root, tuple(fields), key
+        self.key_of, self.belongs, self.member_columns, self.buckets = key_of, belongs, member_columns or {}, buckets
+        self.member_schema: T.StructType | None = None
+
+    @property
+    def reviews_path(self) -> str:
+        return f"{self.root}/reviews"
+
+    @property
+    def members_path(self) -> str:
+        return f"{self.root}/members"
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("review_id").agg(*[F.max(c).alias(c) for c in self.fields],
+                                             F.max("review_time").alias("review_time"))
+
+    def _members(self, merged: DataFrame) -> DataFrame:
+        cols = [self.key_of.alias(self.key), F.col("review_id"),
+                *[expr.alias(name) for name, expr in self.member_columns.items()]]
+        return merged.filter(self.belongs).select(*cols)
+
+    def apply(self, batch: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+        """Merge a batch of raw review rows; returns the touched entity keys and a commit step.
+
+        The members table is already updated when this returns. Call the
+        commit step after updating the summaries to store the merged reviews.
+        """
+        spark = self.spark
+        incoming = self._merge(batch.filter(F.col("review_id").isNotNull())
+                               .select("review_id", *self.fields, parse_event_time("date").alias("review_time")))
+        incoming = incoming.withColumn(BUCKET, bucket_of("review_id", self.buckets)).persist()
+        review_buckets = _buckets(incoming)
+        review_schema = _nullable([*incoming.drop(BUCKET).schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        stored = _read(spark, self.reviews_path, review_schema).filter(F.col(BUCKET).isin(review_buckets))
+        ids = incoming.select("review_id")
+        old = stored.join(ids, "review_id", "left_semi").drop(BUCKET)
+        new = self._merge(old.unionByName(incoming.drop(BUCKET))).persist()
+
+        def commit() -> None:
+            rest = stored.join(ids, "review_id", "left_anti")
+            overwrite_buckets(rest.unionByName(new.withColumn(BUCKET, bucket_of("review_id", self.buckets))),
+                              self.reviews_path)
+            for df in (incoming, new):
+                df.unpersist()
+
+        if self.key is None:
+            return spark.createDataFrame([], "key string"), commit
+        members_old, members_new = self._members(old), self._members(new)
+        self.member_schema = members_new.schema
+        touched = members_old.select(self.key).unionByName(members_new.select(self.key)).distinct().persist()
+        member_schema = _nullable([*members_new.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        hit = _buckets(touched.withColumn(BUCKET, bucket_of(self.key, self.buckets)))
+        if hit:
+            current = _read(spark, self.members_path, member_schema).filter(F.col(BUCKET).isin(hit))
+            kept = current.filter(F.col("review_id").isNotNull()).join(ids, "review_id", "left_anti")
+            fresh = members_new.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+            markers = spark.createDataFrame(
+                [tuple([None] * len(members_new.columns)) + (b,) for b in hit], member_schema)
+            overwrite_buckets(kept.unionByName(fresh).unionByName(markers), self.members_path)
+        return touched, commit
+
+    def members_of(self, touched: DataFrame) -> DataFrame:
+        """Member rows of the ``touched`` entities (reads only their buckets)."""
+        hit = _buckets(touched.withColumn(BUCKET, bucket_of(self.key, self.buckets)))
+        schema = _nullable([*self.member_schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        members = _read(self.spark, self.members_path, schema).filter(
+            F.col(BUCKET).isin(hit) & F.col("review_id").isNotNull())
+        return members.join(touched, self.key, "left_semi").drop(BUCKET)
+
+    def reviews(self) -> DataFrame:
+        return self.spark.read.parquet(self.reviews_path).drop(BUCKET)
