@@ -52,15 +52,22 @@ class ChurnModel:
         return scored.withColumn("pred", (F.col("churn_probability") >= F.lit(self.threshold)).cast("int"))
 
 
-def model_rows(features: DataFrame, fraction: float = params.TEST_FRACTION,
+def model_rows(features: DataFrame, folder: str, fraction: float = params.TEST_FRACTION,
                validation: float = params.VALIDATION_FRACTION) -> DataFrame:
-    """Feature rows with predictor arrays and ``split`` = fit, validation or test."""
-    rows = feature_array(features).join(features.select("user_id", "last_review_date"), "user_id")
-    split = stratified_split(rows, "user_id", "churn_label", fraction, params.SEED)
-    test = split.filter(F.col("split") == "test")
-    train = stratified_split(split.filter(F.col("split") == "train").drop("split"), "user_id", "churn_label",
+    """Feature rows with predictor arrays and ``split`` = fit, validation or test, stored under ``folder``.
+
+    The features and the split membership are written once each, so neither is
+    recomputed by the branches that use them.
+    """
+    stored = write_parquet(features, f"{folder}/features")
+    labels = stored.select("user_id", "churn_label")
+    test = write_parquet(stratified_split(labels, "user_id", "churn_label", fraction, params.SEED),
+                         f"{folder}/test_split")
+    train = stratified_split(test.filter(F.col("split") == "train").drop("split"), "user_id", "churn_label",
                              validation, params.SEED, held_out="validation", kept="fit")
-    return test.unionByName(train)
+    membership = write_parquet(test.filter(F.col("split") == "test").unionByName(train), f"{folder}/split")
+    rows = feature_array(stored).join(stored.select("user_id", "last_review_date"), "user_id")
+    return rows.join(membership.drop("churn_label"), "user_id")
 
 
 def staged_curve(rows: DataFrame, table: gbt.TreeTable) -> DataFrame:
@@ -125,7 +132,7 @@ def trained_churn_model(spark: SparkSession, tables_dir: str) -> ChurnModel:
     folder = output_dir(spark, "churn_model", tables_dir)
     meta = gbt.load_metadata(spark, f"{folder}/final")
     if meta is None or meta.get("input_rows") != _input_rows(t):
-        rows = write_parquet(model_rows(features_of(spark, tables_dir)), f"{folder}/rows")
+        rows = write_parquet(model_rows(features_of(spark, tables_dir), folder), f"{folder}/rows")
         path, log, best, last, pos_weight = early_stopped(spark, rows, folder)
         final_meta = {
             "feature_order": list(PREDICTORS), "best_round": best, "rounds_run": last,

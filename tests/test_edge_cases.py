@@ -134,7 +134,15 @@ def test_last_state_and_home_state(spark):
     assert (latest.business_id, home.home_state, home.reviews_in_state) == ("b2", "AZ", 2)
 
 
-def test_metrics_on_six_rows(spark):
+@pytest.fixture(params=["one task", "range partitions"])
+def path(request, monkeypatch):
+    from churnlens.operators import ordering
+    if request.param == "range partitions":
+        monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+    return request.param
+
+
+def test_metrics_on_six_rows(spark, path):
     scored = spark.createDataFrame(list(zip([0, 0, 1, 1, 0, 1], [0.1, 0.4, 0.35, 0.8, 0.5, 0.5])),
                                    "label int, score double")
     m = metrics.classification_metrics(scored).collect()[0]

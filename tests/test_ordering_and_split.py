@@ -4,10 +4,20 @@ import math
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from churnlens.operators import ordering
 from churnlens.operators.ordering import global_rank, running_sums
+
+
+@pytest.fixture(params=["one task", "range partitions"])
+def path(request, monkeypatch):
+    """Run each test on both strategies: a plain window, and range partitions with offsets."""
+    if request.param == "range partitions":
+        monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+    return request.param
 from churnlens.operators.split import stratified_split, time_split
 
 
@@ -19,7 +29,7 @@ def _rows(spark, n=3000, seed=3):
     return spark.createDataFrame(data, "key string, g string, v long, w long")
 
 
-def test_global_rank_equals_row_number(spark):
+def test_global_rank_equals_row_number(spark, path):
     df = _rows(spark).repartition(7)
     order = [F.col("v").desc(), F.col("key")]
     got = global_rank(df, order, by=["g"]).select("key", "rank").toPandas().set_index("key")["rank"]
@@ -28,7 +38,7 @@ def test_global_rank_equals_row_number(spark):
     assert got.sort_index().tolist() == want.sort_index().tolist()
 
 
-def test_running_sums_equal_cumulative_sums(spark):
+def test_running_sums_equal_cumulative_sums(spark, path):
     df = _rows(spark).repartition(5)
     got = running_sums(df, [F.col("v"), F.col("key")], ["w"]).select("key", "cum_w").toPandas()
     pdf = df.toPandas().sort_values(["v", "key"])
@@ -53,7 +63,7 @@ def test_stratified_split_sizes_and_stability(spark):
     assert all(held[g] - floors[g] in (0, 1) for g in counts.index)
 
 
-def test_time_split_holds_out_the_latest(spark):
+def test_time_split_holds_out_the_latest(spark, path):
     df = _rows(spark, 500).select("key", F.when(F.col("w") == 0, None).otherwise(F.col("v")).alias("t"))
     out = time_split(df, "key", "t", 0.2).toPandas()
     hold = out[out.split == "holdout"]
