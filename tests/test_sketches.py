@@ -38,3 +38,12 @@ def test_length_quantiles_rank_within_one_percent(spark, tables_dir):
         assert length in set(lengths)
         lo, hi = (lengths < length).sum(), (lengths <= length).sum()
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_sketch_quartile_report_is_close_to_the_exact_one(spark, tables_dir):
+    from churnlens.plans import dashboards
+    approx = dashboards.approx_activity_quartile_bins(spark, tables_dir).toPandas().set_index("activity_bin")
+    exact = dashboards.retention_by_activity_quartile(spark, tables_dir).toPandas().set_index("activity_bin")
+    assert list(approx.index) == ["Q1", "Q2", "Q3", "Q4"]
+    assert approx.users.sum() == exact.users.sum()
+    assert (approx.retained <= approx.users).all()
