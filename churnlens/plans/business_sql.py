@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the business and dashboard jobs, one constant per job."""
+"""Expected-result SQL (DuckDB) for the business and dashboard jobs, one constant per job."""
 
 from churnlens.plans.sql_parts import (
     CHECKIN_TOTALS, CLEAN_STATE, CUTOFF, INACTIVITY, MAIN_CAT, MERGED_REVIEWS, PROFILE, REVIEW_STATS,

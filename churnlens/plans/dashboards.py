@@ -1,6 +1,6 @@
 """Dashboard jobs: churn and retention summaries by category, state, year, band and place.
 
-The notebook-style reports start from the business profile (churn = open, quiet
+The main reports start from the business profile (churn = open, quiet
 and rating drop) and the full user feature table; the script-style variants
 start from the inactivity table (churn = quiet alone) and the compact features.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the profiling and ingest jobs, one constant per job."""
+"""Expected-result SQL (DuckDB) for the profiling and ingest jobs, one constant per job."""
 
 from pyspark.sql import types as T
 

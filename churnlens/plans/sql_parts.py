@@ -1,6 +1,6 @@
-"""SQL building blocks shared by the reference queries (DuckDB dialect).
+"""SQL building blocks shared by the expected-result queries (DuckDB dialect).
 
-The reference queries restate what each job returns in plain SQL over the raw
+The expected-result queries restate what each job returns in plain SQL over the raw
 tables, registered as views under their table names; the test suite runs them
 in DuckDB and compares the results with the Spark jobs.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the streaming jobs: each equals the batch answer over the whole table."""
+"""Expected-result SQL (DuckDB) for the streaming jobs: each equals the batch answer over the whole table."""
 
 from churnlens.plans.sql_parts import CUTOFF, REVIEW_STATS, REVIEW_TIME
 

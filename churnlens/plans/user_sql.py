@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the user jobs, one constant per job."""
+"""Expected-result SQL (DuckDB) for the user jobs, one constant per job."""
 
 from churnlens.plans.sql_parts import (
     AS_OF, MEMBER_SINCE_TIME, MEMBERS, MERGED_REVIEWS, RECENT_CUT, REVIEW_TIME, USER_FEATURES,

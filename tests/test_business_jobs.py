@@ -1,4 +1,4 @@
-"""Business and dashboard jobs against their reference SQL, on the sf0.01 and odd tables."""
+"""Business and dashboard jobs against their expected-result SQL, on the sf0.01 and odd tables."""
 
 import pytest
 
@@ -41,5 +41,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,query,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables_dir, job, query, key):
+def test_job_matches_expected_sql(spark, tables_dir, job, query, key):
     assert_matches_sql(job(spark, tables_dir), query, tables_dir, key)
