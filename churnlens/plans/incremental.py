@@ -69,6 +69,7 @@ def refresh(spark: SparkSession, store: ReviewStore, path: str, rows: DataFrame,
     touched, commit = store.apply(rows)
     upsert_by_key(spark, path, store.key, touched, summarise(store.members_of(touched), touched), store.buckets)
     commit()
+    touched.unpersist()
 
 
 def user_features_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,6 +131,7 @@ def business_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     upsert_by_key(spark, profile, "business_id", everyone,
                   summarise(store.members_of(touched), everyone), store.buckets)
     commit()
+    touched.unpersist()
     write_parquet(read_keyed(spark, profile, "business_id"), f"{folder}/initial_profile")
     refresh(spark, store, profile, later, summarise)
     return read_keyed(spark, profile, "business_id").select(*PROFILE_COLUMNS)

@@ -81,6 +81,7 @@ def _summarised(spark: SparkSession, store: ReviewStore, summary_path: str,
         rows = summarise(store.members_of(touched), touched)
         upsert_by_key(spark, summary_path, store.key, touched, rows, store.buckets)
         commit()
+        touched.unpersist()
     return handle
 
 
