@@ -10,12 +10,14 @@ into ``buckets`` folders:
 * the caller's summary table, one row per entity, bucketed the same way.
 
 A batch of raw review rows is merged into the reviews it names, which yields
-each touched review's old and new version. Members of those reviews are
-replaced, the touched entities' summaries recomputed from their members, and
-only the affected bucket folders rewritten (dynamic partition overwrite).
-
-Every step is idempotent: merging takes maxima and membership is replaced per
-review id. The reviews table is written last, so a batch that fails part way
+each touched review's old and new version. Reviews (and member rows) seen for
+the first time are appended to their bucket folders; only buckets holding a
+review id delivered before are rewritten (dynamic partition overwrite). The
+touched entities' summaries are then recomputed from their members.
+
+Every step is idempotent: merging takes maxima, membership is replaced per
+review id, and identical member rows appended twice by a replay are dropped
+on read. The reviews table is written last, so a batch that fails part way
 is re-applied from the same old versions. A micro-batch replayed after a
 restart, or the same rows merged twice, therefore changes nothing.
 """
@@ -63,6 +65,11 @@ def overwrite_buckets(df: DataFrame, path: str) -> None:
        .partitionBy(BUCKET).parquet(path))
 
 
+def append_buckets(df: DataFrame, path: str) -> None:
+    """Add rows to their bucket folders without rewriting what is there."""
+    df.write.mode("append").partitionBy(BUCKET).parquet(path)
+
+
 def upsert_by_key(spark: SparkSession, path: str, key: str, touched: DataFrame, rows: DataFrame,
                   buckets: int) -> None:
     """Replace the rows of the ``touched`` keys by ``rows`` in a table bucketed by ``key``.
@@ -124,8 +131,11 @@ class ReviewStore:
     def apply(self, batch: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
         """Merge a batch of raw review rows; returns the touched entity keys and a commit step.
 
-        The members table is already updated when this returns. Call the
-        commit step after updating the summaries to store the merged reviews.
+        Reviews seen for the first time are appended; only buckets holding a
+        review id seen before are rewritten, and finding those reads just the
+        review id column of the stored buckets. The members table is already
+        updated when this returns. Call the commit step after updating the
+        summaries to store the merged reviews.
         """
         spark = self.spark
         incoming = self._merge(batch.filter(F.col("review_id").isNotNull())
@@ -134,15 +144,22 @@ class ReviewStore:
         review_buckets = _buckets(incoming)
         review_schema = _nullable([*incoming.drop(BUCKET).schema.fields, T.StructField(BUCKET, T.IntegerType())])
         stored = _read(spark, self.reviews_path, review_schema).filter(F.col(BUCKET).isin(review_buckets))
-        ids = incoming.select("review_id")
-        old = stored.join(ids, "review_id", "left_semi").drop(BUCKET)
-        new = self._merge(old.unionByName(incoming.drop(BUCKET))).persist()
+        known = stored.select("review_id").join(incoming.select("review_id"), "review_id", "left_semi").persist()
+        seen = incoming.join(known, "review_id", "left_semi")
+        first = incoming.join(known, "review_id", "left_anti")
+        rewrite = _buckets(seen)
+        old = stored.filter(F.col(BUCKET).isin(rewrite)).join(known, "review_id", "left_semi").drop(BUCKET)
+        updated = self._merge(old.unionByName(seen.drop(BUCKET))).persist()
+        new = updated.unionByName(first.drop(BUCKET))
 
         def commit() -> None:
-            rest = stored.join(ids, "review_id", "left_anti")
-            overwrite_buckets(rest.unionByName(new.withColumn(BUCKET, bucket_of("review_id", self.buckets))),
-                              self.reviews_path)
-            for df in (incoming, new):
+            if rewrite:
+                rest = stored.filter(F.col(BUCKET).isin(rewrite)).join(known, "review_id", "left_anti")
+                rows = (rest.unionByName(updated.withColumn(BUCKET, bucket_of("review_id", self.buckets)))
+                        .unionByName(first.filter(F.col(BUCKET).isin(rewrite))))
+                overwrite_buckets(rows, self.reviews_path)
+            append_buckets(first.filter(~F.col(BUCKET).isin(rewrite)), self.reviews_path)
+            for df in (incoming, known, updated):
                 df.unpersist()
 
         if self.key is None:
@@ -151,23 +168,31 @@ class ReviewStore:
         self.member_schema = members_new.schema
         touched = members_old.select(self.key).unionByName(members_new.select(self.key)).distinct().persist()
         member_schema = _nullable([*members_new.schema.fields, T.StructField(BUCKET, T.IntegerType())])
-        hit = _buckets(touched.withColumn(BUCKET, bucket_of(self.key, self.buckets)))
-        if hit:
-            current = _read(spark, self.members_path, member_schema).filter(F.col(BUCKET).isin(hit))
-            kept = current.filter(F.col("review_id").isNotNull()).join(ids, "review_id", "left_anti")
-            fresh = members_new.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        fresh = members_new.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        replaced = _buckets(members_old.withColumn(BUCKET, bucket_of(self.key, self.buckets)))
+        if replaced:
+            current = _read(spark, self.members_path, member_schema).filter(F.col(BUCKET).isin(replaced))
+            kept = (current.filter(F.col("review_id").isNotNull()).join(known, "review_id", "left_anti")
+                    .dropDuplicates([self.key, "review_id"]))
             markers = spark.createDataFrame(
-                [tuple([None] * len(members_new.columns)) + (b,) for b in hit], member_schema)
-            overwrite_buckets(kept.unionByName(fresh).unionByName(markers), self.members_path)
+                [tuple([None] * len(members_new.columns)) + (b,) for b in replaced], member_schema)
+            overwrite_buckets(kept.unionByName(fresh.filter(F.col(BUCKET).isin(replaced))).unionByName(markers),
+                              self.members_path)
+        append_buckets(fresh.filter(~F.col(BUCKET).isin(replaced)), self.members_path)
         return touched, commit
 
     def members_of(self, touched: DataFrame) -> DataFrame:
-        """Member rows of the ``touched`` entities (reads only their buckets)."""
+        """Member rows of the ``touched`` entities (reads only their buckets).
+
+        A batch replayed after a failure may have appended its new member rows
+        twice; those copies are identical and are dropped here.
+        """
         hit = _buckets(touched.withColumn(BUCKET, bucket_of(self.key, self.buckets)))
         schema = _nullable([*self.member_schema.fields, T.StructField(BUCKET, T.IntegerType())])
         members = _read(self.spark, self.members_path, schema).filter(
             F.col(BUCKET).isin(hit) & F.col("review_id").isNotNull())
-        return members.join(touched, self.key, "left_semi").drop(BUCKET)
+        return (members.join(touched, self.key, "left_semi").drop(BUCKET)
+                .dropDuplicates([self.key, "review_id"]))
 
     def reviews(self) -> DataFrame:
         return self.spark.read.parquet(self.reviews_path).drop(BUCKET)

@@ -51,3 +51,21 @@ def test_stop_and_restart_neither_loses_nor_repeats(spark, landed, job, query, k
     job(spark, f"{folder}/part=[0-1]", out, max_files_per_trigger=1, buckets=4)
     result = job(spark, f"{folder}/part=*", out, max_files_per_trigger=2, buckets=4)
     assert_matches_sql(result, query, odd, key)
+
+
+def test_a_batch_replayed_after_a_failed_commit_counts_once(spark, landed):
+    odd, folder = landed
+    root = tempfile.mkdtemp(prefix="store-")
+    store = jobs.user_activity_store(spark, f"{root}/store", buckets=4)
+    path = f"{root}/summary"
+    batch = spark.read.parquet(f"{folder}/part=*")
+    touched, commit = store.apply(batch)
+    from churnlens.streaming.store import read_keyed, upsert_by_key
+    upsert_by_key(spark, path, "user_id", touched,
+                  jobs.summarise_user_activity(store.members_of(touched), touched), store.buckets)
+    # the merged reviews are never committed, as if the job died here; the batch is replayed
+    touched, commit = store.apply(batch)
+    upsert_by_key(spark, path, "user_id", touched,
+                  jobs.summarise_user_activity(store.members_of(touched), touched), store.buckets)
+    commit()
+    assert_matches_sql(read_keyed(spark, path, "user_id"), stream_sql.USER_ACTIVITY_STREAM_SQL, odd, ["user_id"])
