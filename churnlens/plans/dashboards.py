@@ -167,14 +167,19 @@ def monthly_active_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("new_users", F.lit(0)).alias("new_users")).orderBy("month"))
 
 
-def dashboard_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_summaries(spark: SparkSession, tables_dir: str, profile: DataFrame | None = None,
+                        features: DataFrame | None = None) -> DataFrame:
     """Build the six dashboard tables from one stored profile and one stored feature table.
 
+    ``profile`` and ``features`` are those of ``tables_dir`` when a caller has
+    them stored already; otherwise they are built and stored here first.
     Returns an index of the written tables: name, folder and row count.
     """
     folder = output_dir(spark, "dashboard_summaries", tables_dir)
-    profile = publish(profile_of(spark, tables_dir), f"{folder}/business_profile", csv=False)
-    features = publish(_features(spark, tables_dir), f"{folder}/user_features", csv=False)
+    if profile is None:
+        profile = publish(profile_of(spark, tables_dir), f"{folder}/business_profile", csv=False)
+    if features is None:
+        features = publish(_features(spark, tables_dir), f"{folder}/user_features", csv=False)
     t = Tables(spark, tables_dir)
     latest = latest_reviews(t.review)
     placed = (latest.join(profile.select("business_id", "state"), "business_id", "left")

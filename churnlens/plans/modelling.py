@@ -126,13 +126,17 @@ def early_stopped(spark: SparkSession, rows: DataFrame, folder: str, metric: str
         budget = min(budget * 2, max_rounds)
 
 
-def trained_churn_model(spark: SparkSession, tables_dir: str) -> ChurnModel:
-    """The shared churn model for ``tables_dir``: loaded when stored, else trained and stored."""
+def trained_churn_model(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> ChurnModel:
+    """The shared churn model for ``tables_dir``: loaded when stored, else trained and stored.
+
+    ``features`` is the user feature table of ``tables_dir`` when a caller has it stored already.
+    """
     t = Tables(spark, tables_dir)
     folder = output_dir(spark, "churn_model", tables_dir)
     meta = gbt.load_metadata(spark, f"{folder}/final")
     if meta is None or meta.get("input_rows") != _input_rows(t):
-        rows = write_parquet(model_rows(features_of(spark, tables_dir), folder), f"{folder}/rows")
+        source = features if features is not None else features_of(spark, tables_dir)
+        rows = write_parquet(model_rows(source, folder), f"{folder}/rows")
         path, log, best, last, pos_weight = early_stopped(spark, rows, folder)
         final_meta = {
             "feature_order": list(PREDICTORS), "best_round": best, "rounds_run": last,
@@ -158,13 +162,13 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir(spark, 'churn_model', tables_dir)}/rows")
 
 
-def churn_model_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def churn_model_train_evaluate(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Train (or reuse) the churn model, score the held-out test users and report metrics.
 
     Writes the test metrics (accuracy, precision, recall, F1, ROC-AUC, average
     precision) beside the model; returns the test predictions.
     """
-    cm = trained_churn_model(spark, tables_dir)
+    cm = trained_churn_model(spark, tables_dir, features)
     test = _rows(spark, tables_dir).filter(F.col("split") == "test")
     scored = cm.score(test, keep=("user_id", "churn_label"))
     stored = write_parquet(scored.select("user_id", "churn_label", "churn_probability", "pred"),
@@ -257,11 +261,11 @@ def batch_score(spark: SparkSession, model_path: str, features: DataFrame, outpu
     return stored
 
 
-def batch_score_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_score_users(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Score every user of the feature table with the saved model and write the scores."""
-    cm = trained_churn_model(spark, tables_dir)
-    return batch_score(spark, cm.path, features_of(spark, tables_dir),
-                       output_dir(spark, "batch_score_users", tables_dir))
+    features = features if features is not None else features_of(spark, tables_dir)
+    cm = trained_churn_model(spark, tables_dir, features)
+    return batch_score(spark, cm.path, features, output_dir(spark, "batch_score_users", tables_dir))
 
 
 def churn_model_refit_full(spark: SparkSession, tables_dir: str, metric: str = "average_precision") -> DataFrame:
