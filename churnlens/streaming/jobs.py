@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens import params
-from churnlens.operators.businesses import quiet_flag, review_stats_from_merged
+from churnlens.functions.columns import ratio, ts_lit
+from churnlens.operators.businesses import quiet_flag
 from churnlens.operators.reviews import REVIEW_FIELDS, review_failure_reason
 from churnlens.operators.users import churn_label
 from churnlens.sources.schemas import REVIEW
-from churnlens.streaming.store import ReviewStore, read_keyed, upsert_by_key
+from churnlens.streaming.store import ReviewStore, read_keyed, read_state, upsert_by_key
 
 
 
@@ -74,14 +75,39 @@ def review_ingest(spark: SparkSession, source: str, folder: str, max_files_per_t
 
 
 def _summarised(spark: SparkSession, store: ReviewStore, summary_path: str,
-                summarise: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A batch handler: merge, recompute touched entities with ``summarise``, upsert, commit."""
+                summarise: Callable[[DataFrame, DataFrame], DataFrame],
+                partial: Callable[[DataFrame], DataFrame] | None = None,
+                combine: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
+                ) -> Callable[[DataFrame, int], None]:
+    """A batch handler: merge the batch, bring touched summaries up to date, commit.
+
+    Without ``partial``, every touched entity is recomputed from all its
+    members. With it, only entities touched by re-sent reviews are recomputed
+    (before the merged reviews are committed, while their old versions are
+    still stored); entities touched only by first-seen reviews get
+    ``combine(stored summary, partial(new members))`` after the commit. A
+    replay after the commit sees those reviews as re-sent and recomputes them,
+    so no review is counted twice.
+    """
+    key = store.key
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched, commit = store.apply(batch)
-        rows = summarise(store.members_of(touched), touched)
-        upsert_by_key(spark, summary_path, store.key, touched, rows, store.buckets)
-        commit()
+        if partial is None:
+            rows = summarise(store.members_of(touched), touched)
+            upsert_by_key(spark, summary_path, key, touched, rows, store.buckets)
+            commit()
+        else:
+            full = store.resent_keys
+            upsert_by_key(spark, summary_path, key, full, summarise(store.members_of(full), full), store.buckets)
+            commit()
+            added = store.first_members.join(full, key, "left_anti")
+            keys = added.select(key).distinct()
+            stored = read_state(spark, summary_path, key)
+            before = None if stored is None else stored.join(keys, key, "left_semi")
+            upsert_by_key(spark, summary_path, key, keys, combine(before, partial(added)), store.buckets)
         touched.unpersist()
+        store.release()
     return handle
 
 
@@ -91,20 +117,41 @@ def user_activity_store(spark: SparkSession, folder: str, buckets: int = 16) ->
                        {"review_time": F.col("review_time")}, buckets)
 
 
+def partial_user_activity(members: DataFrame) -> DataFrame:
+    """First and last review time and review count per user, over some of its members."""
+    return members.groupBy("user_id").agg(F.min("review_time").alias("first_review_date"),
+                                          F.max("review_time").alias("last_review_date"),
+                                          F.count("*").alias("review_cnt"))
+
+
+def combine_user_activity(before: DataFrame | None, part: DataFrame, as_of=params.AS_OF,
+                          inactive_days=params.INACTIVE_DAYS) -> DataFrame:
+    """Stored activity plus the activity of new members (either side may be missing)."""
+    if before is None:
+        both = part
+    else:
+        old = before.select("user_id", *[F.col(c).alias(f"o_{c}") for c in
+                                         ("first_review_date", "last_review_date", "review_cnt")])
+        both = part.join(old, "user_id", "full_outer").select(
+            "user_id",
+            F.least("first_review_date", "o_first_review_date").alias("first_review_date"),
+            F.greatest("last_review_date", "o_last_review_date").alias("last_review_date"),
+            (F.coalesce("review_cnt", F.lit(0)) + F.coalesce("o_review_cnt", F.lit(0))).alias("review_cnt"))
+    return both.withColumn("churn_label", churn_label(F.col("last_review_date"), as_of, inactive_days))
+
+
 def summarise_user_activity(members: DataFrame, touched: DataFrame,
                             as_of=params.AS_OF, inactive_days=params.INACTIVE_DAYS) -> DataFrame:
     """First and last review, distinct review count and churn label per user."""
-    per = members.groupBy("user_id").agg(F.min("review_time").alias("first_review_date"),
-                                         F.max("review_time").alias("last_review_date"),
-                                         F.count("*").alias("review_cnt"))
-    return per.withColumn("churn_label", churn_label(F.col("last_review_date"), as_of, inactive_days))
+    return combine_user_activity(None, partial_user_activity(members), as_of, inactive_days)
 
 
 def user_activity(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
                   buckets: int = 16, processing_time: str | None = None) -> DataFrame:
     """Maintain per-user first and last review time, review count and churn label."""
     store = user_activity_store(spark, f"{folder}/store", buckets)
-    handle = _summarised(spark, store, f"{folder}/user_activity", summarise_user_activity)
+    handle = _summarised(spark, store, f"{folder}/user_activity", summarise_user_activity,
+                         partial_user_activity, combine_user_activity)
     run(review_stream(spark, source, max_files_per_trigger), handle, f"{folder}/checkpoint", processing_time)
     return read_keyed(spark, f"{folder}/user_activity", "user_id")
 
@@ -115,18 +162,54 @@ def business_activity_store(spark: SparkSession, folder: str, buckets: int = 16)
                        {"review_time": F.col("review_time"), "stars": F.col("stars")}, buckets)
 
 
+def partial_business_activity(members: DataFrame, as_of=params.AS_OF, recent_days=params.RECENT_DAYS) -> DataFrame:
+    """Spans, counts and star sums per business over some of its members."""
+    recent = F.col("review_time") >= ts_lit(params.cutoff(as_of, recent_days))
+    return members.groupBy("business_id").agg(
+        F.min("review_time").alias("date_first"), F.max("review_time").alias("date_last"),
+        F.count("*").alias("cnt_hist"), F.count_if(recent).alias("cnt_recent"),
+        F.coalesce(F.sum("stars"), F.lit(0.0)).alias("_sum_hist"),
+        F.coalesce(F.sum(F.when(recent, F.col("stars"))), F.lit(0.0)).alias("_sum_recent"))
+
+
+def _both(c: str) -> F.Column:
+    """The new part's value plus the stored one (``o``-prefixed), missing sides counting 0."""
+    return F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"o{c}"), F.lit(0))
+
+
+_BUSINESS_STATE = ("date_first", "date_last", "cnt_hist", "cnt_recent", "_sum_hist", "_sum_recent")
+
+
+def combine_business_activity(before: DataFrame | None, part: DataFrame, as_of=params.AS_OF,
+                              inactive_days=params.INACTIVE_DAYS) -> DataFrame:
+    """Stored statistics plus those of new members; means and the flag follow from the sums."""
+    if before is None:
+        both = part
+    else:
+        old = before.select("business_id", *[F.col(c).alias(f"o{c}") for c in _BUSINESS_STATE])
+        both = part.join(old, "business_id", "full_outer").select(
+            "business_id", F.least("date_first", "odate_first").alias("date_first"),
+            F.greatest("date_last", "odate_last").alias("date_last"),
+            *[_both(c).alias(c) for c in ("cnt_hist", "cnt_recent", "_sum_hist", "_sum_recent")])
+    return both.select(
+        "business_id", "date_first", "date_last", "cnt_hist", "cnt_recent",
+        ratio("_sum_hist", "cnt_hist").alias("star_hist"), ratio("_sum_recent", "cnt_recent").alias("star_recent"),
+        quiet_flag(F.col("date_last"), as_of, inactive_days).alias("no_review_recent"), "_sum_hist", "_sum_recent")
+
+
 def summarise_business_activity(members: DataFrame, touched: DataFrame, as_of=params.AS_OF,
                                 recent_days=params.RECENT_DAYS, inactive_days=params.INACTIVE_DAYS) -> DataFrame:
-    """Review statistics and the quiet flag per business."""
-    stats = review_stats_from_merged(members, as_of, recent_days)
-    return stats.withColumn("no_review_recent", quiet_flag(F.col("date_last"), as_of, inactive_days))
+    """Review statistics and the quiet flag per business (with the star sums behind the means)."""
+    return combine_business_activity(None, partial_business_activity(members, as_of, recent_days),
+                                     as_of, inactive_days)
 
 
 def business_activity(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
                       buckets: int = 16, processing_time: str | None = None) -> DataFrame:
     """Maintain per-business review statistics and the quiet flag."""
     store = business_activity_store(spark, f"{folder}/store", buckets)
-    handle = _summarised(spark, store, f"{folder}/business_activity", summarise_business_activity)
+    handle = _summarised(spark, store, f"{folder}/business_activity", summarise_business_activity,
+                         partial_business_activity, combine_business_activity)
     run(review_stream(spark, source, max_files_per_trigger), handle, f"{folder}/checkpoint", processing_time)
     return read_keyed(spark, f"{folder}/business_activity", "business_id")
 

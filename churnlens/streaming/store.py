@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.columns import parse_event_time
+from churnlens.sources.workspace import ensure_checkpoint_dir
 
 BUCKET = "bucket"
 
@@ -90,9 +91,24 @@ def upsert_by_key(spark: SparkSession, path: str, key: str, touched: DataFrame,
     overwrite_buckets(kept.unionByName(fresh).unionByName(markers), path)
 
 
-def read_keyed(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """A keyed table without its bucket column and marker rows."""
-    return spark.read.parquet(path).filter(F.col(key).isNotNull()).drop(BUCKET)
+def read_keyed(spark: SparkSession, path: str, key: str, hidden: bool = False) -> DataFrame:
+    """A keyed table without its bucket column and marker rows.
+
+    Columns whose names start with ``_`` hold partial state kept for
+    incremental updates; they are dropped unless ``hidden`` is set.
+    """
+    df = spark.read.parquet(path).filter(F.col(key).isNotNull()).drop(BUCKET)
+    return df if hidden else df.select(*[c for c in df.columns if not c.startswith("_")])
+
+
+def read_state(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The stored rows of a keyed table with their partial state, or None before the first write."""
+    try:
+        return read_keyed(spark, path, key, hidden=True)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+        return None
 
 
 class ReviewStore:
@@ -110,6 +126,8 @@ class ReviewStore:
         self.spark, self.root, self.fields, self.key = spark, root, tuple(fields), key
         self.key_of, self.belongs, self.member_columns, self.buckets = key_of, belongs, member_columns or {}, buckets
         self.member_schema: T.StructType | None = None
+        self.first_members: DataFrame | None = None
+        self.resent_keys: DataFrame | None = None
 
     @property
     def reviews_path(self) -> str:
@@ -167,6 +185,13 @@ class ReviewStore:
         members_old, members_new = self._members(old), self._members(new)
         self.member_schema = members_new.schema
         touched = members_old.select(self.key).unionByName(members_new.select(self.key)).distinct().persist()
+        self.release()
+        # Pinned in the checkpoint folder now: after the commit, "first seen" would be recomputed
+        # against the updated reviews and come out empty.
+        ensure_checkpoint_dir(spark)
+        self.first_members = self._members(first.drop(BUCKET)).checkpoint(eager=True)
+        self.resent_keys = (members_old.select(self.key).unionByName(self._members(updated).select(self.key))
+                            .distinct().checkpoint(eager=True))
         member_schema = _nullable([*members_new.schema.fields, T.StructField(BUCKET, T.IntegerType())])
         fresh = members_new.withColumn(BUCKET, bucket_of(self.key, self.buckets))
         replaced = _buckets(members_old.withColumn(BUCKET, bucket_of(self.key, self.buckets)))
@@ -196,3 +221,7 @@ class ReviewStore:
 
     def reviews(self) -> DataFrame:
         return self.spark.read.parquet(self.reviews_path).drop(BUCKET)
+
+    def release(self) -> None:
+        """Forget the per-batch frames of the last ``apply``."""
+        self.first_members = self.resent_keys = None

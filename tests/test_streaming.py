@@ -69,3 +69,24 @@ def test_a_batch_replayed_after_a_failed_commit_counts_once(spark, landed):
                   jobs.summarise_user_activity(store.members_of(touched), touched), store.buckets)
     commit()
     assert_matches_sql(read_keyed(spark, path, "user_id"), stream_sql.USER_ACTIVITY_STREAM_SQL, odd, ["user_id"])
+
+
+def test_a_crash_between_commit_and_combine_is_repaired_by_the_replay(spark, landed):
+    odd, folder = landed
+    from churnlens.streaming.store import read_keyed, upsert_by_key
+    root = tempfile.mkdtemp(prefix="store-")
+    store = jobs.business_activity_store(spark, f"{root}/store", buckets=4)
+    path = f"{root}/summary"
+    handle = jobs._summarised(spark, store, path, jobs.summarise_business_activity,
+                              jobs.partial_business_activity, jobs.combine_business_activity)
+    handle(spark.read.parquet(f"{folder}/part=0"), 0)
+    batch = spark.read.parquet(f"{folder}/part=[1-4]")
+    touched, commit = store.apply(batch)
+    full = store.resent_keys
+    upsert_by_key(spark, path, "business_id", full,
+                  jobs.summarise_business_activity(store.members_of(full), full), store.buckets)
+    commit()
+    # the job dies here, before the first-seen reviews reach the summaries; the batch is replayed
+    handle(batch, 1)
+    assert_matches_sql(read_keyed(spark, path, "business_id"), stream_sql.BUSINESS_ACTIVITY_STREAM_SQL, odd,
+                       ["business_id"])
