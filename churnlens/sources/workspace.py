@@ -6,9 +6,11 @@ checkpoint folder (``spark.checkpoint.dir``), which a cluster places on shared
 storage. Only a local session with neither setting gets a fresh temporary
 folder, which is then also registered as its checkpoint folder.
 
-Each job writes below ``<base>/churnlens/<job>/<input key>``, where the input
-key is a short digest of the input location, so reruns over the same input
-overwrite the same outputs and different inputs never collide.
+Each job writes below ``<base>/churnlens/<version>/<job>/<input key>``, where
+the input key is a short digest of the input location, so reruns over the same
+input overwrite the same outputs and different inputs never collide. The
+package version keeps outputs of a release with a different storage layout
+(streams' progress, stored models) apart.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from churnlens import __version__
+
 
 def _base(spark: SparkSession) -> str:
     for key in ("spark.churnlens.workspace", "spark.checkpoint.dir"):
@@ -51,9 +55,9 @@ def input_key(location: str) -> str:
 
 def job_dir(spark: SparkSession, job: str, location: str) -> str:
     """Fixed output folder of ``job`` run over the input at ``location``."""
-    return f"{ensure_checkpoint_dir(spark)}/churnlens/{job}/{input_key(location)}"
+    return f"{ensure_checkpoint_dir(spark)}/churnlens/{__version__}/{job}/{input_key(location)}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for round trips that need a clean slate."""
-    return f"{ensure_checkpoint_dir(spark)}/churnlens/{job}/fresh-{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_dir(spark)}/churnlens/{__version__}/{job}/fresh-{uuid.uuid4().hex}"
