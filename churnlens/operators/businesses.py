@@ -16,6 +16,7 @@ from churnlens import params
 from churnlens.functions.columns import (
     clean_state, parse_calendar_day, parse_event_time, primary_category, ratio, token_count, ts_lit,
 )
+from churnlens.operators.relational import enrich
 from churnlens.operators.reviews import merge_repeated_reviews
 from churnlens.sources.schemas import BUSINESS_PROFILE_COLUMNS
 
@@ -96,8 +97,7 @@ def business_profile(business: DataFrame, review: DataFrame, checkin: DataFrame,
     stats = business_review_stats(review, as_of, recent_days)
     base = business.select(*[clean_state("state").alias("state") if c == "state" else F.col(c)
                              for c in BUSINESS_PROFILE_COLUMNS])
-    joined = (base.join(stats, "business_id", "left")
-              .join(checkin_totals(checkin), "business_id", "left"))
+    joined = enrich(base, stats, checkin_totals(checkin), key="business_id")
     quiet = quiet_flag(F.col("date_last"), as_of, inactive_days)
     drop = rating_drop_flag(F.col("cnt_hist"), F.col("cnt_recent"), F.col("star_hist"),
                             F.col("star_recent"), min_reviews, min_drop)

@@ -25,6 +25,56 @@ def top_per_group(df: DataFrame, key: Sequence[str], order: Sequence[Column], k:
     return ranked.withColumnRenamed("_rn", rank) if rank else ranked.drop("_rn")
 
 
+def latest_per_key(df: DataFrame, key: str, ts: str, tiebreak: str) -> DataFrame:
+    """Each key's most recent row: latest ``ts``, ties to the smallest ``tiebreak``."""
+    return top_per_group(df, [key], [F.col(ts).desc(), F.col(tiebreak)])
+
+
+def modal_value_per_key(counts: DataFrame, key: str, value: str, count: str) -> DataFrame:
+    """Each key's most frequent value from per-(key, value) counts, ties to the smallest value."""
+    return top_per_group(counts, [key], [F.col(count).desc(), F.col(value)])
+
+
+def enrich(base: DataFrame, *others: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Chained left joins on ``key`` that keep every row of ``base``."""
+    out = base
+    for other in others:
+        out = out.join(other, key, "left")
+    return out
+
+
+def lookup(df: DataFrame, dim: DataFrame, key: str, value: str, default: str, name: str | None = None) -> DataFrame:
+    """Attach ``dim.value`` by ``key`` as ``name`` (default ``value``), ``default`` when unmatched or null."""
+    name = name or value
+    attached = df.join(dim.select(key, F.col(value).alias("_looked_up")), key, "left")
+    return attached.withColumn(name, F.coalesce(F.col("_looked_up"), F.lit(default))).drop("_looked_up")
+
+
+def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the id list (a semi join; ids never duplicate rows)."""
+    return df.join(ids.select(key), key, "left_semi")
+
+
+def filter_since(df: DataFrame, ts: str, cutoff) -> DataFrame:
+    """Rows with ``ts >= cutoff``."""
+    return df.filter(F.col(ts) >= cutoff)
+
+
+def calendar_parts(df: DataFrame, ts: str, prefix: str = "") -> DataFrame:
+    """Add year, month and ``yyyy-MM`` of ``ts``."""
+    return df.withColumns({f"{prefix}year": F.year(ts), f"{prefix}month": F.month(ts),
+                           f"{prefix}ym": F.date_format(ts, "yyyy-MM")})
+
+
+def fill_missing(df: DataFrame, numeric=0, overrides: dict | None = None) -> DataFrame:
+    """Replace nulls: ``numeric`` in every numeric column, or the ``overrides`` per named column."""
+    if overrides:
+        return df.na.fill(overrides)
+    integral = [f.name for f in df.schema.fields if f.dataType.typeName() in ("byte", "short", "integer", "long")]
+    fractional = [f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")]
+    return df.na.fill(int(numeric), subset=integral).na.fill(float(numeric), subset=fractional)
+
+
 def latest_review_per_user(review: DataFrame) -> DataFrame:
     """Each user's most recent review: latest time, ties to the smallest review id.
 
@@ -35,7 +85,7 @@ def latest_review_per_user(review: DataFrame) -> DataFrame:
              .filter(F.col("user_id").isNotNull() & F.col("review_time").isNotNull()))
     per_review = timed.groupBy("user_id", "review_id", "review_time").agg(
         F.max("business_id").alias("business_id"))
-    latest = top_per_group(per_review, ["user_id"], [F.col("review_time").desc(), F.col("review_id")])
+    latest = latest_per_key(per_review, "user_id", "review_time", "review_id")
     return latest.select("user_id", "review_id", "business_id", "review_time")
 
 
@@ -49,15 +99,14 @@ def review_states(review: DataFrame, business: DataFrame) -> DataFrame:
     pairs = (merged.filter(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
              .groupBy("user_id", "business_id").agg(F.count("*").alias("reviews")))
     listed = business.select("business_id", "state").dropDuplicates(["business_id"])
-    return (pairs.join(listed, "business_id", "left")
-            .withColumn("state", F.coalesce(F.col("state"), F.lit(params.UNKNOWN_STATE))))
+    return lookup(pairs, listed, "business_id", "state", params.UNKNOWN_STATE)
 
 
 def home_state_per_user(review: DataFrame, business: DataFrame) -> DataFrame:
     """Each user's most-reviewed state, ties to the smallest state in binary order."""
     per_state = (review_states(review, business)
                  .groupBy("user_id", "state").agg(F.sum("reviews").alias("reviews_in_state")))
-    home = top_per_group(per_state, ["user_id"], [F.col("reviews_in_state").desc(), F.col("state")])
+    home = modal_value_per_key(per_state, "user_id", "state", "reviews_in_state")
     return home.select("user_id", F.col("state").alias("home_state"), "reviews_in_state")
 
 

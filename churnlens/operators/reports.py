@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens import params
 from churnlens.functions.columns import activity_band, primary_category, quartile_bin, ratio
-from churnlens.operators.relational import densify_months, ranked_top_k
+from churnlens.operators.relational import calendar_parts, densify_months, ranked_top_k
 
 
 def rate_by(df: DataFrame, dims: Sequence[str | Column], flag: Column, total: str = "total_business",
@@ -41,9 +41,8 @@ def churn_by_first_review_year(profile: DataFrame) -> DataFrame:
 
 def churn_timeline(profile: DataFrame) -> DataFrame:
     """Flagged businesses by year and month of their last review, on a full month grid."""
-    flagged = profile.filter(F.col("churn_flag"))
-    counts = (flagged.groupBy(F.year("date_last").alias("year"), F.month("date_last").alias("month"))
-              .agg(F.count("*").alias("churned_count")))
+    flagged = calendar_parts(profile.filter(F.col("churn_flag")), "date_last")
+    counts = flagged.groupBy("year", "month").agg(F.count("*").alias("churned_count"))
     return densify_months(counts).orderBy("year", "month")
 
 

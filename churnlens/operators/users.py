@@ -16,6 +16,7 @@ from churnlens import params
 from churnlens.functions.columns import (
     elite_years, friends_count, member_years, parse_event_time, ratio, text_length, ts_lit,
 )
+from churnlens.operators.relational import enrich, fill_missing, filter_since
 from churnlens.operators.reviews import merge_repeated_reviews
 
 FEATURE_COLUMNS = (
@@ -111,12 +112,8 @@ def user_features(review: DataFrame, reviewer: DataFrame, as_of: datetime = para
         F.max("review_time").alias("last_review_date"), *_behavior_aggs())
     per_user = per_user.withColumn(
         "churn_label", churn_label(F.col("last_review_date"), as_of, inactive_days))
-    joined = per_user.join(user_profile_features(reviewer, as_of), "user_id", "left")
-    numeric = [c for c in FEATURE_COLUMNS if c not in ("user_id", "last_review_date")]
-    filled = joined.na.fill(0, subset=[c for c in numeric if c not in ("average_stars", "stars_mean",
-                                                                       "avg_len", "rating_std")])
-    filled = filled.na.fill(0.0, subset=["average_stars", "stars_mean", "avg_len", "rating_std"])
-    return filled.select(*FEATURE_COLUMNS)
+    joined = enrich(per_user, user_profile_features(reviewer, as_of), key="user_id")
+    return fill_missing(joined.select(*FEATURE_COLUMNS))
 
 
 def drop_leakage(df: DataFrame, columns=LEAKAGE_COLUMNS) -> DataFrame:
@@ -148,13 +145,11 @@ def recency_features(review: DataFrame, reviewer: DataFrame, as_of: datetime = p
     as_of_day = F.to_date(ts_lit(as_of))
     labels = churn_labels(review, as_of)
     merged = merge_repeated_reviews(review, fields=("user_id", "text")).filter(F.col("user_id").isNotNull())
-    recent = merged.filter(F.col("review_time") >= ts_lit(params.cutoff(as_of, recent_days)))
+    recent = filter_since(merged, "review_time", ts_lit(params.cutoff(as_of, recent_days)))
     recent_len = recent.groupBy("user_id").agg(F.avg(text_length("text")).alias("recent_avg_len"))
     joined = distinct_members(reviewer).select(
         "user_id", parse_event_time("member_since").alias("_joined"))
-    return (labels
-            .join(joined, "user_id", "left")
-            .join(recent_len, "user_id", "left")
+    return (enrich(labels, joined, recent_len, key="user_id")
             .select("user_id",
                     F.datediff(as_of_day, F.to_date("last_review_date")).alias("days_since_last_review"),
                     F.datediff(as_of_day, F.to_date("_joined")).alias("account_age_days"),

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from churnlens import params
 from churnlens.functions.columns import parse_event_time, ratio
 from churnlens.operators import relational
+from churnlens.operators.relational import restrict_to_ids
 from churnlens.operators import users as ops
 from churnlens.operators.split import stratified_split, time_split
 from churnlens.plans.common import Tables, output_dir
@@ -105,10 +106,10 @@ def stratified_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = write_parquet(labelled_split(spark, tables_dir), f"{folder}/split")
     for name in ("train", "test"):
         write_ids(split.filter(F.col("split") == name), "user_id", f"{folder}/{name}_ids")
-    members = [read_ids(spark, f"{folder}/{name}_ids").withColumn("split", F.lit(name))
-               for name in ("train", "test")]
-    listed = members[0].unionByName(members[1])
-    return split.drop("split").join(listed, "user_id", "inner").select("user_id", "churn_label", "split")
+    labels = split.drop("split")
+    chosen = [restrict_to_ids(labels, read_ids(spark, f"{folder}/{name}_ids"), "user_id")
+              .withColumn("split", F.lit(name)) for name in ("train", "test")]
+    return chosen[0].unionByName(chosen[1]).select("user_id", "churn_label", "split")
 
 
 def time_based_split(spark: SparkSession, tables_dir: str) -> DataFrame:
