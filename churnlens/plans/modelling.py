@@ -143,8 +143,7 @@ def trained_churn_model(spark: SparkSession, tables_dir: str, features: DataFram
             "threshold": params.THRESHOLD, "pos_weight": pos_weight, "metric": "roc_auc",
             "input_rows": _input_rows(t), "source": path,
         }
-        model = GBTClassificationModel.load(f"{path}/gbt")
-        gbt.save(model, f"{folder}/final", final_meta)
+        gbt.save_metadata(f"{folder}/final", {**final_meta, "model_path": f"{path}/gbt"})
         write_parquet(_training_log(log, best, last), f"{folder}/final/log")
     model, table, meta = gbt.load(spark, f"{folder}/final")
     return ChurnModel(f"{folder}/final", model, table, meta)
@@ -206,7 +205,7 @@ def feature_importance(spark: SparkSession, tables_dir: str, top: int = 10) -> D
     normalised to sum to 1.
     """
     cm = trained_churn_model(spark, tables_dir)
-    nodes = spark.read.parquet(f"{cm.path}/gbt/data").select(
+    nodes = spark.read.parquet(f"{gbt.trees_path(cm.path, cm.meta)}/data").select(
         F.col("treeID"), F.col("nodeData.split.featureIndex").alias("f"),
         F.col("nodeData.leftChild").alias("left"), F.col("nodeData.gain").alias("gain"),
         F.try_element_at(F.col("nodeData.impurityStats"), F.lit(1)).alias("w"))
