@@ -23,7 +23,7 @@ from churnlens.plans.common import Tables, output_dir
 from churnlens.sources.schemas import BUSINESS_PROFILE_COLUMNS
 from churnlens.sources.sinks import write_parquet
 from churnlens.sources.workspace import fresh_dir
-from churnlens.streaming.store import ReviewStore, read_keyed, upsert_by_key
+from churnlens.streaming.store import ReviewStore, bucket_count, read_keyed, upsert_by_key
 
 # Reviews dated before this instant (or undated) form the initial build; the rest arrive later.
 REFRESH_SPLIT = datetime(2021, 7, 1, 0, 0, 0)
@@ -80,7 +80,8 @@ def user_features_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     folder = output_dir(spark, "user_features_upsert", tables_dir)
-    store = user_feature_store(spark, fresh_dir(spark, "user_features_upsert_store"))
+    root = fresh_dir(spark, "user_features_upsert_store")
+    store = user_feature_store(spark, root, bucket_count(spark, root, t.review.count()))
     initial, later = initial_and_later(t.review)
     summarise = summarise_user_features(t.reviewer)
     features = f"{store.root}/features"
@@ -122,7 +123,8 @@ def business_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     folder = output_dir(spark, "business_profile_upsert", tables_dir)
-    store = business_review_store(spark, fresh_dir(spark, "business_profile_upsert_store"))
+    root = fresh_dir(spark, "business_profile_upsert_store")
+    store = business_review_store(spark, root, bucket_count(spark, root, t.review.count()))
     initial, later = initial_and_later(t.review)
     summarise = summarise_profiles(t.business, t.checkin)
     profile = f"{store.root}/profile"

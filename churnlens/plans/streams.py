@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.plans.common import output_dir
+from churnlens.plans.common import Tables, output_dir
 from churnlens.streaming import jobs
+from churnlens.streaming.store import bucket_count
 
 
 def review_source(tables_dir: str) -> str:
@@ -13,23 +14,28 @@ def review_source(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{review}}.parquet"
 
 
+def _run(spark: SparkSession, tables_dir: str, job: str, start) -> DataFrame:
+    """Start ``job`` on the review stream; the store is bucketed for the review table's size."""
+    folder = output_dir(spark, job, tables_dir)
+    buckets = bucket_count(spark, folder, Tables(spark, tables_dir).review.count())
+    return start(spark, review_source(tables_dir), folder, buckets=buckets)
+
+
 def review_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated, merged, restart-safe curated reviews from the review stream."""
-    return jobs.review_ingest(spark, review_source(tables_dir), output_dir(spark, "review_stream_ingest", tables_dir))
+    return _run(spark, tables_dir, "review_stream_ingest", jobs.review_ingest)
 
 
 def user_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user first and last review, review count and churn label from the review stream."""
-    return jobs.user_activity(spark, review_source(tables_dir), output_dir(spark, "user_activity_stream", tables_dir))
+    return _run(spark, tables_dir, "user_activity_stream", jobs.user_activity)
 
 
 def business_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-business review statistics and quiet flag from the review stream."""
-    return jobs.business_activity(spark, review_source(tables_dir),
-                                  output_dir(spark, "business_activity_stream", tables_dir))
+    return _run(spark, tables_dir, "business_activity_stream", jobs.business_activity)
 
 
 def monthly_review_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews, reviewers and mean stars per month from the review stream."""
-    return jobs.monthly_review_counts(spark, review_source(tables_dir),
-                                      output_dir(spark, "monthly_review_counts_stream", tables_dir))
+    return _run(spark, tables_dir, "monthly_review_counts_stream", jobs.monthly_review_counts)

@@ -91,6 +91,24 @@ def upsert_by_key(spark: SparkSession, path: str, key: str, touched: DataFrame,
     overwrite_buckets(kept.unionByName(fresh).unionByName(markers), path)
 
 
+ROWS_PER_BUCKET = 500_000
+
+
+def bucket_count(spark: SparkSession, root: str, expected_rows: int) -> int:
+    """The bucket count of the store at ``root``: the one it was created with, else one sized
+    for ``expected_rows`` (a power of two between 16 and 65,536), recorded for later runs."""
+    layout = f"{root}/_layout"
+    try:
+        return int(spark.read.text(layout).first()["value"])
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+    wanted = max(1, -(-expected_rows // ROWS_PER_BUCKET))
+    buckets = min(65536, max(16, 1 << (wanted - 1).bit_length()))
+    spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(layout)
+    return buckets
+
+
 def read_keyed(spark: SparkSession, path: str, key: str, hidden: bool = False) -> DataFrame:
     """A keyed table without its bucket column and marker rows.
 

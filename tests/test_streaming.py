@@ -90,3 +90,12 @@ def test_a_crash_between_commit_and_combine_is_repaired_by_the_replay(spark, lan
     handle(batch, 1)
     assert_matches_sql(read_keyed(spark, path, "business_id"), stream_sql.BUSINESS_ACTIVITY_STREAM_SQL, odd,
                        ["business_id"])
+
+
+def test_bucket_count_grows_with_the_input_and_is_kept(spark):
+    from churnlens.streaming.store import bucket_count
+    root = tempfile.mkdtemp(prefix="layout-")
+    assert bucket_count(spark, f"{root}/small", 10) == 16
+    assert bucket_count(spark, f"{root}/large", 100_000_000) == 256
+    assert bucket_count(spark, f"{root}/large", 10) == 256
+    assert bucket_count(spark, f"{root}/huge", 10**12) == 65536
