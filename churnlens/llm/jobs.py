@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe
+from churnlens.llm import bpe, licenses
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -23,3 +23,23 @@ def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences named or quoted in every document, with the places of the naming phrases."""
+    found = licenses.license_matches(table(spark, tables, "documents"), ["doc_id"], "text")
+    starts, named = F.col("places.start"), F.col("places.label")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.concat(named, F.col("matches.label"))).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0))).alias("score"),
+    )
