@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, licenses
+from churnlens.llm import bpe, licenses, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -43,3 +43,23 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
         joined(F.concat(named, F.col("matches.label"))).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0))).alias("score"),
     )
+
+
+def held_out() -> Column:
+    """Whether a document belongs to the fifth of them whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, tables: str) -> toxicity.Model:
+    """Fitted on labelled documents that are not held out."""
+    labels = table(spark, tables, "labels").filter(~held_out() & F.col("toxic").isin(0, 1))
+    sample = labels.orderBy(F.xxhash64("doc_id")).limit(toxicity.FIT_ROWS).select("doc_id", "toxic")
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    return toxicity.fit(docs.join(F.broadcast(sample), "doc_id"), "text", "toxic")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is to be labelled toxic."""
+    model = toxicity_model(spark, tables)
+    scored = table(spark, tables, "documents").select("doc_id", held_out().alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
