@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, licenses, toxicity
+from churnlens.llm import bpe, licenses, near_copies, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -63,3 +63,9 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     model = toxicity_model(spark, tables)
     scored = table(spark, tables, "documents").select("doc_id", held_out().alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, with one of each group kept."""
+    found = near_copies.near_copies(table(spark, tables, "documents"), "doc_id", "text", width=2)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))

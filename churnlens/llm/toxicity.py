@@ -179,7 +179,8 @@ def fit(labelled: DataFrame, text: str, label: str, max_rows: int = FIT_ROWS) ->
     words = rows.mapInPandas(distinct_words, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lengths = F.sequence(F.lit(STEM), F.least(F.length("term"), F.lit(STEM + 4)))
     stems = words.filter(F.length("term") >= STEM).select(F.explode(F.transform(lengths, lambda n: F.substring("term", F.lit(1), n))).alias("term"), "toxic", "clean")
-    stems = stems.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    several = F.count_if(F.col("toxic") > 0) >= 3  # one word alone needs no common beginning
+    stems = stems.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), several.alias("several")).filter("several").drop("several")
     marked = words.withColumn("stem", F.lit(False)).unionByName(stems.withColumn("stem", F.lit(True)))
     weight = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     best = marked.withColumn("weight", weight).filter(f"toxic >= 3 and weight > {math.log(8)}")
