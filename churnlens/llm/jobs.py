@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, licenses, near_copies, toxicity
+from churnlens.llm import bpe, licenses, mixing, near_copies, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -69,3 +69,9 @@ def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, with one of each group kept."""
     found = near_copies.near_copies(table(spark, tables, "documents"), "doc_id", "text", width=2)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
+def document_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """How often to use each document so that small languages gain on large ones."""
+    docs = table(spark, tables, "documents")
+    return mixing.rates(docs, "doc_id", "text", mixing.fit_domains(docs, "text", "lang"))
