@@ -2,23 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 
+from churnlens.sources.workspace import ensure_checkpoint_dir
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the checkpoint folder, so that losing executors loses nothing.
 
-    The folder is the session's ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a temporary folder of its own.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = context.getConf().get("spark.checkpoint.dir")
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(folder)
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder, so that losing executors loses nothing."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
