@@ -4,7 +4,7 @@ Jobs write their tables, reports and models under one shared folder. It is the
 Spark setting ``spark.churnlens.workspace`` when present, else the cluster's
 checkpoint folder (``spark.checkpoint.dir``), which a cluster places on shared
 storage. Only a local session with neither setting gets a fresh temporary
-folder, which is then also registered as its checkpoint folder.
+folder, kept in the first setting for the rest of the session.
 
 Each job writes below ``<base>/churnlens/<version>/<job>/<input key>``, where
 the input key is a short digest of the input location, so reruns over the same
@@ -29,15 +29,12 @@ def _base(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir (or spark.churnlens.workspace) to a shared folder")
-    folder = tempfile.mkdtemp(prefix="churnlens-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    folder = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="churnlens-")
+    spark.conf.set("spark.churnlens.workspace", folder)  # later calls find the same folder
+    return folder.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
