@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, licenses, mixing, near_copies, toxicity
+from churnlens.llm import bpe, licenses, mixing, near_copies, near_vectors, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -75,3 +75,9 @@ def document_rates(spark: SparkSession, tables: str) -> DataFrame:
     """How often to use each document so that small languages gain on large ones."""
     docs = table(spark, tables, "documents")
     return mixing.rates(docs, "doc_id", "text", mixing.fit_domains(docs, "text", "lang"))
+
+
+def near_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings of equal label whose cosine is 0.93 or more, with one of each group kept."""
+    found = near_vectors.near_vectors(table(spark, tables, "embeddings"), "vec_id", "embedding", "label", 0.93)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
