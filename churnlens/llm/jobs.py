@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, licenses, mixing, near_copies, near_vectors, toxicity
+from churnlens.llm import bpe, licenses, main_text, mixing, near_copies, near_vectors, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def near_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of embeddings of equal label whose cosine is 0.93 or more, with one of each group kept."""
     found = near_vectors.near_vectors(table(spark, tables, "embeddings"), "vec_id", "embedding", "label", 0.93)
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page, without the page around it."""
+    found = main_text.main_text(table(spark, tables, "pages"), "page_id", "url", "html")
+    return found.withColumn("n_chars", F.length("text").cast("long"))
