@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 NONE = np.iinfo(np.int64).max
 #: Words merged together, code points split together, and encoded words a worker remembers.
-ROWS, CHARS, REMEMBERED = 1 << 15, 1 << 20, 700_000
+ROWS, CHARS, REMEMBERED = 1 << 15, 1 << 20, 250_000
 CHUNK = re.compile(r"[^\t-\r ]+")
 #: The vocabulary's split pattern for lower-case printable ASCII, where letters and digits are plain ranges.
 ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
