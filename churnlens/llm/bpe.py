@@ -19,14 +19,15 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 NONE = np.iinfo(np.int64).max
-#: Words merged together, code points split together, and encoded words a worker remembers.
-ROWS, CHARS, REMEMBERED = 1 << 15, 1 << 20, 250_000
+#: Words merged together, texts split into words together, and encoded words a worker remembers.
+ROWS, TEXTS, REMEMBERED = 1 << 15, 256, 500_000
 CHUNK = re.compile(r"[^\t-\r ]+")
 #: The vocabulary's split pattern for lower-case printable ASCII, where letters and digits are plain ranges.
 ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -147,41 +148,23 @@ def vocabulary(path: str) -> Bpe:
     return Bpe(path)
 
 
-def slices(texts: pd.Series) -> Iterator[list[str]]:
-    """Whole texts in runs of about CHARS code points, so that few are split into words at a time."""
-    run, chars = [], 0
-    for text in texts:
-        run.append(text or "")
-        chars += len(run[-1])
-        if chars >= CHARS:
-            yield run
-            run, chars = [], 0
-    if run:
-        yield run
+def encode(df: DataFrame, text: str, path: str, ids: str = "token_ids", back: str | None = None) -> DataFrame:
+    """``df`` with the packed token ids (binary, four bytes a token) of ``text`` under the tokenizer file at ``path``.
 
+    With ``back``, a column of that name holds the text decoded from the ids again.
+    """
+    added = [StructField(ids, BinaryType()), *([StructField(back, StringType())] if back else [])]
 
-def encode(text: Column, path: str) -> Column:
-    """Packed token ids (binary, four bytes a token) of ``text`` under the tokenizer file at ``path``."""
-
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(path)
-        for texts in batches:
-            yield pd.Series([ids for run in slices(texts) for ids in bpe.encode(run)], dtype=object)
-
-    return encoded(text)
-
-
-def decode(ids: Column, path: str) -> Column:
-    """The text of packed token ids, with special tokens kept."""
-
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = vocabulary(path)
-        for packed in batches:
-            yield pd.Series([bpe.decode(x or b"") for x in packed], dtype=object)
-
-    return decoded(ids)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
+                found = bpe.encode([t or "" for t in part.column(text).to_pylist()])
+                columns = [*part.columns, pa.array(found, pa.binary()), *([pa.array(map(bpe.decode, found), pa.string())] if back else [])]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, *(f.name for f in added)])
+
+    return df.mapInArrow(encoded, StructType([*df.schema.fields, *added]))
 
 
 def token_count(ids: Column) -> Column:

@@ -14,14 +14,12 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text decoded from them."""
-    path = bpe.default_vocabulary()
-    docs = table(spark, tables, "documents")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    return bpe.encode(docs, "text", bpe.default_vocabulary(), "ids", back="decoded").select(
         "doc_id",
         bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
