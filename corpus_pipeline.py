@@ -38,7 +38,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents with their token ids, packed four bytes a token, and token counts."""
-    encoded = docs.withColumn("token_ids", bpe.encode(F.col("text"), bpe.default_vocabulary()))
+    encoded = bpe.encode(docs, "text", bpe.default_vocabulary())
     return encoded.drop("text").withColumn("n_tokens", bpe.token_count(F.col("token_ids")))
 
 
