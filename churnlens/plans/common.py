@@ -42,13 +42,14 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return job_dir(spark, job, tables_dir)
 
 
-def publish(df: DataFrame, folder: str, csv: bool = True, single_file: bool = True) -> DataFrame:
+def publish(df: DataFrame, folder: str, csv: bool = True, single_file: bool = True, order=()) -> DataFrame:
     """Store a result as Parquet under ``folder/table`` and export it as CSV under ``folder/csv``.
 
-    The result is computed once; the CSV is written from the stored table, and
-    the stored table is returned.
+    The result is computed once; the CSV is written from the stored table, as one
+    file in the given ``order`` if there is one, and the stored table is returned.
     """
     stored = write_parquet(df, f"{folder}/table")
     if csv:
-        write_csv(stored, f"{folder}/csv", single_file=single_file)
+        rows = stored.coalesce(1).sortWithinPartitions(*order) if order else stored
+        write_csv(rows, f"{folder}/csv", single_file=single_file)
     return stored

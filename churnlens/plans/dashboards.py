@@ -21,15 +21,15 @@ from churnlens.plans.businesses import inactivity_of, profile_of
 from churnlens.plans.common import Tables, output_dir, publish
 
 
-def _publish(spark: SparkSession, job: str, tables_dir: str, df: DataFrame) -> DataFrame:
-    return publish(df, output_dir(spark, job, tables_dir))
+def _publish(spark: SparkSession, job: str, tables_dir: str, df: DataFrame, *order) -> DataFrame:
+    return publish(df, output_dir(spark, job, tables_dir), order=order)
 
 
 def business_churn_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Businesses and flagged businesses per main category, most flagged first."""
     df = reports.churn_by_category(profile_of(spark, tables_dir))
-    return _publish(spark, "business_churn_by_category", tables_dir, df).orderBy(
-        F.col("churned").desc(), "main_cat")
+    order = F.col("churned").desc(), F.col("main_cat")
+    return _publish(spark, "business_churn_by_category", tables_dir, df, *order).orderBy(*order)
 
 
 def business_churn_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def business_churn_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def business_churn_by_open_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn rate by year of first review, by ascending year."""
     df = reports.churn_by_first_review_year(profile_of(spark, tables_dir))
-    return _publish(spark, "business_churn_by_open_year", tables_dir, df).orderBy("open_year")
+    return _publish(spark, "business_churn_by_open_year", tables_dir, df, "open_year").orderBy("open_year")
 
 
 def business_churn_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def _compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_by_activity_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User retention per activity band of the profile review count, in band order."""
     df = reports.retention_by_activity_band(_features(spark, tables_dir))
-    return _publish(spark, "retention_by_activity_band", tables_dir, df)
+    return _publish(spark, "retention_by_activity_band", tables_dir, df, F.array_position(F.array(*map(F.lit, params.ACTIVITY_LABELS)), F.col("act_bin")))
 
 
 def retention_by_activity_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:

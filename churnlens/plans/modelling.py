@@ -1,13 +1,14 @@
 """Churn model jobs: training with early stopping, scoring, importance, persistence.
 
-All jobs share one trained model per input folder, stored under the
-workspace with its metadata (predictor order, best round, threshold, positive
-weight and the input row counts it was trained on). A job finds it there, or
-trains it when it is missing or was trained on different input.
+All jobs share one trained model per feature table, stored under the workspace
+with its metadata (predictor order, best round, threshold and positive weight).
+Its folder is named by the table's content, so changed input is trained on anew
+and unchanged input finds its model.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -86,8 +87,12 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _input_rows(t: Tables) -> dict:
-    return {"review": t.review.count(), "reviewer": t.reviewer.count()}
+def content_key(features: DataFrame) -> str:
+    """A short key of the rows' content, whatever their order; numbers count to six decimals."""
+    kinds = dict(features.dtypes)
+    columns = [F.round(c, 6) if kinds[c] == "double" else F.col(c) for c in sorted(features.columns)]
+    rows, total = features.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{rows} {total}".encode()).hexdigest()[:12]
 
 
 def early_stopped(spark: SparkSession, rows: DataFrame, folder: str, metric: str = "roc_auc",
@@ -131,17 +136,16 @@ def trained_churn_model(spark: SparkSession, tables_dir: str, features: DataFram
 
     ``features`` is the user feature table of ``tables_dir`` when a caller has it stored already.
     """
-    t = Tables(spark, tables_dir)
-    folder = output_dir(spark, "churn_model", tables_dir)
+    source = features if features is not None else features_of(spark, tables_dir)
+    folder = f"{output_dir(spark, 'churn_model', tables_dir)}/{content_key(source)}"
     meta = gbt.load_metadata(spark, f"{folder}/final")
-    if meta is None or meta.get("input_rows") != _input_rows(t):
-        source = features if features is not None else features_of(spark, tables_dir)
+    if meta is None:
         rows = write_parquet(model_rows(source, folder), f"{folder}/rows")
         path, log, best, last, pos_weight = early_stopped(spark, rows, folder)
         final_meta = {
             "feature_order": list(PREDICTORS), "best_round": best, "rounds_run": last,
             "threshold": params.THRESHOLD, "pos_weight": pos_weight, "metric": "roc_auc",
-            "input_rows": _input_rows(t), "source": path,
+            "source": path,
         }
         gbt.save_metadata(f"{folder}/final", {**final_meta, "model_path": f"{path}/gbt"})
         write_parquet(_training_log(log, best, last), f"{folder}/final/log")
@@ -157,8 +161,9 @@ def _training_log(log: DataFrame, best: int, last: int) -> DataFrame:
                        (F.col("round") == best).alias("is_best"))
 
 
-def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir(spark, 'churn_model', tables_dir)}/rows")
+def _rows(spark: SparkSession, cm: ChurnModel) -> DataFrame:
+    """The rows that the model was trained and tested on."""
+    return spark.read.parquet(f"{cm.path.removesuffix('/final')}/rows")
 
 
 def churn_model_train_evaluate(spark: SparkSession, tables_dir: str, features: DataFrame | None = None) -> DataFrame:
@@ -168,7 +173,7 @@ def churn_model_train_evaluate(spark: SparkSession, tables_dir: str, features: D
     precision) beside the model; returns the test predictions.
     """
     cm = trained_churn_model(spark, tables_dir, features)
-    test = _rows(spark, tables_dir).filter(F.col("split") == "test")
+    test = _rows(spark, cm).filter(F.col("split") == "test")
     scored = cm.score(test, keep=("user_id", "churn_label"))
     stored = write_parquet(scored.select("user_id", "churn_label", "churn_probability", "pred"),
                            f"{cm.path}/test_scores")
@@ -191,7 +196,7 @@ def churn_model_early_stopping(spark: SparkSession, tables_dir: str) -> DataFram
 def churn_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability, predicted label and split of every labelled user."""
     cm = trained_churn_model(spark, tables_dir)
-    rows = _rows(spark, tables_dir).withColumn(
+    rows = _rows(spark, cm).withColumn(
         "split", F.when(F.col("split") == "fit", F.lit("train")).otherwise(F.col("split")))
     return cm.score(rows, keep=("user_id", "churn_label", "split")).select(
         "user_id", "churn_label", "churn_probability", "pred", "split")
@@ -231,7 +236,7 @@ def churn_model_persist(spark: SparkSession, tables_dir: str) -> DataFrame:
     gbt.save(cm.model, folder, cm.meta)
     model, table, meta = gbt.load(spark, folder)
     reloaded = ChurnModel(folder, model, table, meta)
-    rows = _rows(spark, tables_dir)
+    rows = _rows(spark, cm)
     before = cm.score(rows).select("user_id", F.col("churn_probability").alias("_before"))
     after = reloaded.score(rows).select("user_id", "churn_probability")
     return after.join(before, "user_id").select(
@@ -269,9 +274,9 @@ def batch_score_users(spark: SparkSession, tables_dir: str, features: DataFrame
 
 def churn_model_refit_full(spark: SparkSession, tables_dir: str, metric: str = "average_precision") -> DataFrame:
     """Pick the round count on validation ``metric``, refit on all training users, score test users."""
-    trained_churn_model(spark, tables_dir)
-    folder = output_dir(spark, "churn_model", tables_dir)
-    rows = _rows(spark, tables_dir)
+    cm = trained_churn_model(spark, tables_dir)
+    folder = cm.path.removesuffix("/final")
+    rows = _rows(spark, cm)
     _, _, best, _, _ = early_stopped(spark, rows, folder, metric=metric)
     train = rows.filter(F.col("split") != "test")
     settings = gbt.BoostingSettings()
@@ -300,9 +305,10 @@ def churn_risk_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_risk_users_top_k(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
     """The ``k`` still-active users most likely to churn, ranked, with their last review."""
+    cm = trained_churn_model(spark, tables_dir)
     active = churn_model_scores(spark, tables_dir).filter(F.col("churn_label") == 0)
     top = ranked_top_k(active.select("user_id", "churn_probability"),
                        [F.col("churn_probability").desc(), F.col("user_id")], k)
-    last = _rows(spark, tables_dir).select("user_id", "last_review_date")
+    last = _rows(spark, cm).select("user_id", "last_review_date")
     return top.join(last, "user_id", "left").select(
         F.col("rank").cast("int"), "user_id", "churn_probability", "last_review_date")

@@ -90,3 +90,12 @@ def test_auc_law_on_the_larger_tables(spark):
     scored = preds.select(F.col("churn_label").alias("label"), F.col("churn_probability").alias("score"))
     assert preds.count() >= 500
     assert metrics.roc_auc(scored).collect()[0].roc_auc >= 0.70
+
+
+def test_model_key_follows_the_content(spark):
+    rows = [("a", 1, 0.5), ("b", 0, 1.5), ("c", 0, None)]
+    schema = "user_id string, churn_label int, mean double"
+    key = modelling.content_key(spark.createDataFrame(rows, schema))
+    assert key == modelling.content_key(spark.createDataFrame(rows[::-1], schema))
+    changed = [("a", 0, 0.5), ("b", 1, 1.5), ("c", 0, None)]
+    assert key != modelling.content_key(spark.createDataFrame(changed, schema))
