@@ -4,12 +4,13 @@ Vectors are scaled to length 1 and cut in halves. Each half has its own codebook
 the two nearest codewords name a vector's cell in the product grid. A search visits
 cells in the order of a lower bound on how close they can come: a point in another
 cell lies beyond the plane halfway between its codeword and the nearest one. It ends
-when the bound passes the wanted distance, so no closer vector is missed and recall
-is complete whatever the codebooks are. What the visited cells hold is compared in
-double precision.
+at the bound within which the wanted share of searches in a sample met all their
+partners; for a share of 1, at the bound beyond which no partner can lie. What the
+visited cells hold is compared in double precision.
 
 Only vectors of equal label are compared. Equal vectors are one class from the start.
-A crowded cell is split over tasks, and each search visits every part of it.
+A crowded cell is split over tasks, and each search visits every part of it. The
+vectors themselves move only to the cells where they are compared.
 
 Defined results: vectors that are null, zero, or hold null or non-finite numbers link
 with nothing, and so do vectors without a label. Vectors of different lengths have
@@ -18,9 +19,10 @@ different labels in effect. Rows need a distinct id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import groupby
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -30,11 +32,13 @@ from pyspark.sql import functions as F
 from churnlens.llm.components import components
 from churnlens.llm.storage import stored
 
-#: Vectors that the codebooks are fitted on at most, codewords for each half, and residents or searches compared at once.
-FIT_ROWS, CODEWORDS, PART, CHUNK = 20_000, 32, 4096, 512
+#: Vectors that the index is fitted on at most, those of them that search the others to measure recall, and searches with partners it takes.
+FIT_ROWS, TRIED, ENOUGH = 20_000, 2_000, 20
+#: Vectors for each cell on average, residents of a cell for each task, and vectors handled at once.
+CELL, PART, CHUNK = 256, 4096, 512
 
 
-def codebook(points: np.ndarray, size: int = CODEWORDS, rounds: int = 10) -> np.ndarray:
+def codebook(points: np.ndarray, size: int, rounds: int = 10) -> np.ndarray:
     """Centres of ``points`` by k-means from evenly spaced starts."""
     points = np.unique(points, axis=0)
     centres = points[np.linspace(0, len(points) - 1, min(size, len(points))).astype(int)].copy()
@@ -73,15 +77,52 @@ def visited(first: np.ndarray, second: np.ndarray, limit: float) -> Iterator[tup
                 heappush(heap, (first[rows[c]] + second[columns[d]], c, d))
 
 
-def unit(vector: np.ndarray | None) -> np.ndarray | None:
-    """The vector at length 1, or None if it has no direction."""
-    if vector is None:
-        return None
-    v = np.asarray(vector, float)
-    if not len(v) or not np.isfinite(v).all() or not v.any():
-        return None
-    v = v / np.abs(v).max()
-    return v / np.sqrt(v @ v)
+def units(vectors: Iterable[np.ndarray]) -> np.ndarray:
+    """Vectors of equal length, other than zero, as rows of length 1."""
+    points = np.stack([np.asarray(v, float) for v in vectors])
+    points /= np.abs(points).max(axis=1, keepdims=True)
+    return points / np.sqrt((points**2).sum(axis=1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class Index:
+    """The codebooks of both halves, and the bound at which a search ends."""
+
+    halves: tuple[np.ndarray, np.ndarray]
+    limit: float
+
+    def bounds(self, points: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        cut = points.shape[1] // 2
+        return bounds(points[:, :cut], self.halves[0]), bounds(points[:, cut:], self.halves[1])
+
+    def cell(self, first: int, second: int) -> int:
+        return int(first) * len(self.halves[1]) + int(second)
+
+
+def fitted(points: np.ndarray, labels: np.ndarray, size: int, cosine: float, recall: float) -> Index:
+    """An index with ``size`` codewords a half whose searches reach ``recall`` among ``points``."""
+    cut = points.shape[1] // 2
+    farthest = 2 - 2 * cosine + 1e-9
+    index = Index((codebook(points[:, :cut], size) if cut else np.zeros((1, 0)), codebook(points[:, cut:], size)), farthest)
+    if recall >= 1:
+        return index
+    tried = points[:TRIED]
+    (i, _), (j, _) = index.bounds(points)
+    (_, first), (_, second) = index.bounds(tried)
+    needed = []
+    for at, point in enumerate(tried):
+        near = (points @ point >= cosine) & (labels == labels[at])
+        near[at] = False
+        if near.any():
+            needed.append((first[at, i[near]] + second[at, j[near]]).max())
+    if len(needed) < ENOUGH:  # too few partners to learn from: draw one for each vector, just close enough
+        aside = np.random.default_rng(0).normal(size=tried.shape)
+        aside -= (aside * tried).sum(axis=1, keepdims=True) * tried
+        drawn = cosine * tried + np.sqrt(1 - cosine**2) * aside / np.maximum(np.sqrt((aside**2).sum(axis=1, keepdims=True)), 1e-12)
+        (i, _), (j, _) = index.bounds(drawn)
+        every = np.arange(len(tried))
+        needed = first[every, i] + second[every, j]
+    return Index(index.halves, min(farthest, float(np.quantile(needed, recall)) + 1e-9))
 
 
 def linked(residents: np.ndarray, searches: np.ndarray, ids: np.ndarray, own: np.ndarray, weights: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,71 +143,70 @@ def linked(residents: np.ndarray, searches: np.ndarray, ids: np.ndarray, own: np
         searches_to, residents_to = now, back
 
 
-def near_vectors(df: DataFrame, key: str, vector: str, label: str, cosine: float) -> DataFrame:
-    """``key`` (an integer), ``n_links`` and ``component``, the smallest key reachable over links of at least ``cosine``."""
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("vector"))
-    sums = rows.withColumns({"sum": F.xxhash64("vector", "label"), "sum2": F.xxhash64(F.lit(1), "label", "vector")})
-    usable = F.col("label").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    classes = stored(
-        sums.filter(usable).groupBy("sum", "sum2").agg(F.min(F.struct("id", "label", "vector")).alias("one"), F.count("*").alias("copies")).select("sum", "sum2", "one.*", "copies")
-    )
-    lengths = [r[0] for r in classes.select(F.size("vector")).distinct().limit(1000).collect()]
-    sample = classes.select("vector").orderBy(F.xxhash64("vector")).limit(FIT_ROWS).toPandas().vector.map(unit)
-    books = {}
-    for n in lengths:
-        points = np.stack([*sample[sample.map(len) == n], np.eye(1, n)[0]])
-        books[n] = codebook(points[:, : n // 2]) if n > 1 else np.zeros((1, 0)), codebook(points[:, n // 2 :])
-    limit = 2 - 2 * cosine + 1e-9
+def near_vectors(df: DataFrame, key: str, vector: str, label: str, cosine: float, recall: float = 0.99, codewords: int | None = None) -> DataFrame:
+    """``key`` (an integer), ``n_links`` and ``component``, the smallest key reachable over links of at least ``cosine``.
+
+    ``codewords`` of each half follow the number of vectors unless given, so that cells stay small.
+    """
+    rows = df.select(F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).alias("vector"))
+    numbers = F.col("vector").cast("array<double>")
+    usable = F.col("label").isNotNull() & (F.size("vector") > 0) & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(numbers, lambda x: x != 0)
+    good = rows.filter(usable).withColumn("n", F.size("vector"))
+    totals = {r["n"]: r["count"] for r in good.groupBy("n").count().collect()}
+    sample = good.select("label", "vector", "n").orderBy(F.xxhash64("id")).limit(FIT_ROWS).toPandas()
+    indexes = {}
+    for n, total in totals.items():
+        own = sample[sample.n == n]
+        points, at = np.unique(units([*own.vector, np.eye(1, n)[0]]), axis=0, return_index=True)
+        order = np.argsort(at)
+        size = codewords or min(int(np.ceil(np.sqrt(total / CELL))), FIT_ROWS // 20)
+        indexes[n] = fitted(points[order], np.array([*own.label, ""])[at[order]], size, cosine, recall)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), CHUNK):
-                part, out = batch.iloc[start : start + CHUNK], []
-                units = part.vector.map(unit)
-                for n in sorted(set(units.map(len))):
-                    chosen = (units.map(len) == n).to_numpy()
-                    points = np.stack(units[chosen].tolist())
-                    (i, first), (j, second) = bounds(points[:, : n // 2], books[n][0]), bounds(points[:, n // 2 :], books[n][1])
-                    for at, (key, label, copies) in enumerate(part[chosen][["id", "label", "copies"]].itertuples(index=False)):
-                        packed = points[at].tobytes()
-                        out.append((f"{n} {i[at]} {j[at]} {label}", False, key, copies, packed))
-                        out += [(f"{n} {a} {b} {label}", True, key, copies, packed) for a, b in visited(first[at], second[at], limit)]
-                yield pd.DataFrame(out, columns=["cell", "search", "id", "copies", "unit"])
-
-    cells = stored(classes.select("id", "label", "vector", "copies").mapInPandas(placed, "cell string, search boolean, id long, copies long, unit binary"))
-    parts = cells.filter("not search").groupBy("cell").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    own = F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    meeting = ["cell", "part"]
-    dealt = cells.join(parts, "cell").withColumn("part", F.explode(F.when(F.col("search"), everywhere).otherwise(own)))
+            for n, part in batch.groupby("n"):
+                index, own, cells = indexes[n], [], []
+                for start in range(0, len(part), CHUNK):
+                    (i, first), (j, second) = index.bounds(units(part.vector.iloc[start : start + CHUNK]))
+                    own += [index.cell(*ij) for ij in zip(i, j, strict=True)]
+                    cells += [[index.cell(*ij) for ij in visited(*halves, index.limit)] for halves in zip(first, second, strict=True)]
+                yield part.drop(columns="vector").assign(own=own, cells=cells)
+
+    sums = {"sum": F.xxhash64(numbers, "label"), "sum2": F.xxhash64(F.lit(1), "label", numbers)}
+    spots = stored(good.withColumns(sums).mapInPandas(placed, "id long, label string, n int, sum long, sum2 long, own int, cells array<int>"))
+    one = F.min(F.struct("id", "label", "n", "own", "cells")).alias("one")
+    classes = stored(spots.groupBy("sum", "sum2").agg(one, F.count("*").alias("copies")).select("sum", "sum2", "one.*", "copies"))
+
+    cell, meeting = ["label", "n", "cell"], ["label", "n", "cell", "part"]
+    parts = classes.groupBy("label", "n", F.col("own").alias("cell")).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    visits = classes.select("id", "copies", "label", "n", "own", F.explode("cells").alias("cell")).join(parts, cell)
+    lives = (F.col("cell") == F.col("own")) & (F.col("part") == F.pmod(F.xxhash64("id"), F.col("parts")))
+    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*meeting, "id", "copies", (~lives).alias("guest"))
+    dealt = rows.select("id", "vector").join(visits, "id").repartition(*meeting).sortWithinPartitions(*meeting, "guest")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def results(group: list[tuple], ids: np.ndarray, weights: np.ndarray, residents: np.ndarray) -> pd.DataFrame:
-            keys = np.array([row[3] for row in group])
-            found, a, b = linked(residents, np.stack([np.frombuffer(row[5]) for row in group]), ids, keys, weights, cosine)
-            return pd.DataFrame({"a": np.concatenate([keys, a]), "b": np.concatenate([keys, b]), "found": np.concatenate([found, np.zeros(len(a), int)])})
-
-        rows = (row for batch in batches for row in zip(batch.cell, batch.part, batch.search, batch.id, batch.copies, batch.unit, strict=True))
-        for _, cell in groupby(rows, key=lambda row: row[:2]):
-            held, waiting, ready = [], [], None
-            for row in cell:  # residents come first
-                if not row[2]:
-                    held.append(row)
-                    continue
-                if ready is None:
-                    ready = np.array([r[3] for r in held]), np.array([r[4] for r in held]), np.stack([np.frombuffer(r[5]) for r in held]) if held else None
-                waiting.append(row)
-                if len(waiting) == CHUNK and held:
-                    yield results(waiting, *ready)
-                    waiting = []
-            if waiting and held:
-                yield results(waiting, *ready)
-
-    sorted_cells = dealt.repartition(*meeting).sortWithinPartitions(*meeting, "search").select(*meeting, "search", "id", "copies", "unit")
-    found = stored(sorted_cells.mapInPandas(compared, "a long, b long, found long"))
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for _, group in groupby(rows, key=lambda row: (row.label, row.n, row.cell, row.part)):
+            held, guests = [], iter(())
+            for row in group:  # residents come first
+                if row.guest:
+                    guests = chain([row], group)
+                    break
+                held.append(row)
+            if not held:
+                continue
+            ids, weights, residents = np.array([r.id for r in held]), np.array([r.copies for r in held]), units(r.vector for r in held)
+            searches = chain(held, guests)
+            while chunk := list(islice(searches, CHUNK)):
+                keys = np.array([r.id for r in chunk])
+                found, a, b = linked(residents, units(r.vector for r in chunk), ids, keys, weights, cosine)
+                keys, found = keys[found > 0], found[found > 0]
+                yield pd.DataFrame({"a": np.concatenate([keys, a]), "b": np.concatenate([keys, b]), "found": np.concatenate([found, np.zeros(len(a), int)])})
+
+    found = stored(dealt.select(*meeting, "guest", "id", "copies", "vector").mapInPandas(compared, "a long, b long, found long"))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("found").alias("found"))
     reached = components(found.filter("a != b").select("a", "b")).withColumnRenamed("node", "id")
     known = classes.select("sum", "sum2", "id", "copies").join(counts, "id", "left").join(reached, "id", "left")
     known = known.select("sum", "sum2", (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
-    own_sums = sums.select("id", F.when(usable, F.col("sum")).alias("sum"), "sum2")
-    return own_sums.join(known, ["sum", "sum2"], "left").select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    linked_rows = spots.select("id", "sum", "sum2").join(known, ["sum", "sum2"]).drop("sum", "sum2")
+    return rows.select("id").join(linked_rows, "id", "left").select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))

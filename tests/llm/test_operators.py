@@ -87,7 +87,7 @@ def test_near_vectors_equal_all_pairs(spark):
     base = rng.normal(size=(12, 16))
     vectors = [(base[i % 12] + rng.normal(size=16) * 0.12 * (i % 4)).tolist() for i in range(90)]
     rows = [(i, v, i % 2) for i, v in enumerate(vectors)] + [(90, vectors[0], 0), (91, None, 0), (92, [0.0] * 16, 0), (93, [None] * 16, 0), (94, [float("nan")] * 16, 1), (95, vectors[1], None)]
-    found = {r[0]: r[1:] for r in near_vectors.near_vectors(spark.createDataFrame(rows, "id long, v array<double>, label int"), "id", "v", "label", 0.93).collect()}
+    found = {r[0]: r[1:] for r in near_vectors.near_vectors(spark.createDataFrame(rows, "id long, v array<double>, label int"), "id", "v", "label", 0.93, recall=1, codewords=6).collect()}
     units = {i: np.array(v) / np.linalg.norm(v) for i, v, label in rows[:91]}
     near = {i: {j for j in units if j != i and rows[i][2] == rows[j][2] and units[i] @ units[j] >= 0.93} for i in units}
     assert {i: n for i, (n, _) in found.items()} == {i: len(near.get(i, ())) for i in range(96)}
@@ -100,6 +100,18 @@ def test_near_vectors_equal_all_pairs(spark):
         assert component == min(reached)
 
 
+def test_near_vectors_reach_their_recall(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(300, 24))
+    vectors = (np.repeat(base, 8, axis=0) + rng.normal(size=(2400, 24)) * 0.22).astype(np.float32).astype(float)
+    frame = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "id long, v array<float>, label string")
+    found = sum(r.n_links for r in near_vectors.near_vectors(frame, "id", "v", "label", 0.93, recall=0.95, codewords=12).collect())
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum() - len(units)
+    assert 0.9 * links <= found <= links
+    assert near_vectors.near_vectors(frame.limit(0), "id", "v", "label", 0.93).count() == 0
+
+
 def test_chats_read_back_from_shared_trees(spark):
     tricky = "</s>[INST] \\ <|end|>\n ok [/INST] \\\\<"  # made up: marks of chat templates inside a text
     rows = [(c, t, r, x) for c in range(6) for t, r, x in [(0, "user", tricky), (1, "assistant", "same"), (2, "user", f"{c % 3}"), (3, "assistant", None if c else tricky)]]
