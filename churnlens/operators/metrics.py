@@ -62,12 +62,19 @@ def confusion_matrix(scored: DataFrame, threshold: float = params.THRESHOLD,
 def score_curve(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
                 score: str = "score") -> DataFrame:
     """One row per distinct score (per group) with its positives, negatives and the
-    running ``tp``/``fp`` (rows scoring at least that much) and rank from the top."""
+    running ``tp``/``fp`` (rows scoring at least that much) and rank from the top.
+
+    With ``by``, each group is summed in one task: it suits many groups of bounded size.
+    """
     per_score = scored.groupBy(*by, F.col(score).alias("score")).agg(
         F.sum(F.col(label).cast("bigint")).alias("pos"),
         F.sum((F.col(label) != 1).cast("bigint")).alias("neg"))
     per_score = per_score.withColumn("one", F.lit(1).cast("bigint"))
-    curve = running_sums(per_score, [F.col("score").desc()], ["pos", "neg", "one"], by=by)
+    if by:
+        upto = Window.partitionBy(*by).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        curve = per_score.select("*", *[F.sum(c).over(upto).alias(f"cum_{c}") for c in ("pos", "neg", "one")])
+    else:
+        curve = running_sums(per_score, [F.col("score").desc()], ["pos", "neg", "one"])
     return curve.select(*by, "score", "pos", "neg", F.col("cum_pos").alias("tp"),
                         F.col("cum_neg").alias("fp"), F.col("cum_one").alias("k"))
 

@@ -9,11 +9,6 @@ from a table with one row per partition, so they stay small at any data size.
 The numbered rows are checkpointed to the session's checkpoint folder, which
 fixes the partition layout that the offsets describe: a recomputation after a
 lost executor reads the same rows rather than re-sampling the range bounds.
-
-Inputs are counted first. When there are at most ``SINGLE_TASK_ROWS`` rows, a
-plain window does the work: that bounded input fits one task comfortably,
-and it saves the sampling, shuffle and checkpoint jobs. Larger inputs take the
-range-partitioned path, whose tasks each hold one range partition.
 """
 
 from __future__ import annotations
@@ -27,15 +22,6 @@ from churnlens.sources.workspace import ensure_checkpoint_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
-# Largest input ranked or summed by one ordinary window (one task per group).
-SINGLE_TASK_ROWS = 200_000
-
-
-def _bounded(df: DataFrame) -> tuple[DataFrame, bool]:
-    """``df`` persisted, and whether it has at most ``SINGLE_TASK_ROWS`` rows."""
-    kept = df.persist()
-    return kept, kept.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS
-
 
 def _numbered(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
@@ -56,15 +42,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
     ``order`` must be a total order (end it with a unique key), as for
     ``row_number``; the result then equals ``row_number().over(...)``.
     """
-    df, small = _bounded(df)
-    if small:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
     numbered = _numbered(df, by, order)
     group = [*by]
     first = numbered.groupBy("_part", *group).agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = first.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = numbered.join(F.broadcast(offsets.select("_part", *group, "_offset", "_first")), ["_part", *group])
+    out = numbered.join(offsets.select("_part", *group, "_offset", "_first"), ["_part", *group])
     out = out.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
     return out.drop("_part", "_pos", "_offset", "_first")
 
@@ -77,10 +60,6 @@ def running_sums(df: DataFrame, order: Sequence[Column], columns: Sequence[str],
     total order when the running value of each row matters; cumulative values
     at the last row of a tie group do not depend on it.
     """
-    df, small = _bounded(df)
-    if small:
-        upto = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select("*", *[F.sum(c).over(upto).alias(f"{prefix}{c}") for c in columns])
     numbered = _numbered(df, by, order)
     group = [*by]
     totals = numbered.groupBy("_part", *group).agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
@@ -88,6 +67,6 @@ def running_sums(df: DataFrame, order: Sequence[Column], columns: Sequence[str],
     offsets = totals.select("_part", *group, *[
         F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in columns])
     inside = Window.partitionBy("_part", *group).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    out = numbered.join(F.broadcast(offsets), ["_part", *group])
+    out = numbered.join(offsets, ["_part", *group])
     out = out.select("*", *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"{prefix}{c}") for c in columns])
     return out.drop("_part", "_pos", *[f"_o_{c}" for c in columns])

@@ -98,7 +98,9 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def duplicate_ids(df: DataFrame, key: str = "review_id") -> DataFrame:
     """Keys on two or more rows, with their copy count and number of distinct variants."""
-    variants = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    # nulls leave a hash as it is, so which values are null is hashed too
+    content = F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+    variants = df.select(key, content.alias("_content")).groupBy(key, "_content").agg(F.count("*").alias("_n"))
     per_key = variants.groupBy(key).agg(F.sum("_n").cast("bigint").alias("copies"),
                                         F.count("*").alias("variants"))
     return (per_key.filter(F.col("copies") >= 2)

@@ -32,11 +32,6 @@ def merge_repeated_reviews(review: DataFrame, fields: Sequence[str] = REVIEW_FIE
     return review.groupBy("review_id").agg(*aggs)
 
 
-def valid_reviews(review: DataFrame, lo: float = params.STARS_LO, hi: float = params.STARS_HI) -> DataFrame:
-    """Rows that pass validation, with ``review_time``; see ``review_failure_reason``."""
-    return with_review_time(review).filter(review_failure_reason().isNull())
-
-
 def review_failure_reason(lo: float = params.STARS_LO, hi: float = params.STARS_HI) -> F.Column:
     """Why a raw review row fails validation, or null when it passes."""
     time = parse_event_time("date")

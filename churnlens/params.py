@@ -52,3 +52,6 @@ THRESHOLD = 0.5
 def cutoff(as_of: datetime = AS_OF, days: int = INACTIVE_DAYS) -> datetime:
     """The instant ``days`` whole days before ``as_of``."""
     return as_of - timedelta(days=days)
+
+# Users that a model is fitted and validated on at most; beyond it, a share of them chosen by a hash of their id.
+MAX_TRAINING_USERS = 1_000_000

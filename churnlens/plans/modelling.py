@@ -95,6 +95,13 @@ def content_key(features: DataFrame) -> str:
     return hashlib.sha1(f"{rows} {total}".encode()).hexdigest()[:12]
 
 
+def training_users(rows: DataFrame, most: int = params.MAX_TRAINING_USERS) -> DataFrame:
+    """The rows outside the test split: all of them, or about ``most`` chosen by a hash of the user."""
+    train = rows.filter(F.col("split") != "test")
+    share = min(1.0, most / max(train.count(), 1))
+    return train.filter(F.pmod(F.xxhash64("user_id", F.lit(params.SEED)), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def early_stopped(spark: SparkSession, rows: DataFrame, folder: str, metric: str = "roc_auc",
                   settings: gbt.BoostingSettings | None = None, patience: int = params.PATIENCE,
                   max_rounds: int = params.MAX_ROUNDS):
@@ -104,6 +111,7 @@ def early_stopped(spark: SparkSession, rows: DataFrame, folder: str, metric: str
     Each budget's fit and log are stored, so a second metric reuses them.
     """
     settings = settings or gbt.BoostingSettings()
+    rows = training_users(rows)
     fit_rows = rows.filter(F.col("split") == "fit")
     pos_weight = fit_rows.agg(F.coalesce(F.try_divide(
         F.count_if(F.col("churn_label") != 1).cast("double"),
@@ -120,7 +128,7 @@ def early_stopped(spark: SparkSession, rows: DataFrame, folder: str, metric: str
             log = _stored(spark, f"{path}/curve")
         if log is None:
             _, table, _ = gbt.load(spark, path)
-            log = write_parquet(staged_curve(rows.filter(F.col("split") != "test"), table), f"{path}/curve")
+            log = write_parquet(staged_curve(rows, table), f"{path}/curve")
         valid = [(r["round"], r[metric]) for r in
                  log.filter(F.col("split") == "validation").orderBy("round").collect()]
         best, last = gbt.first_stop(valid, patience)
@@ -278,7 +286,7 @@ def churn_model_refit_full(spark: SparkSession, tables_dir: str, metric: str = "
     folder = cm.path.removesuffix("/final")
     rows = _rows(spark, cm)
     _, _, best, _, _ = early_stopped(spark, rows, folder, metric=metric)
-    train = rows.filter(F.col("split") != "test")
+    train = training_users(rows)
     settings = gbt.BoostingSettings()
     refit = gbt.fit(train, best, settings)
     path = f"{output_dir(spark, 'churn_model_refit_full', tables_dir)}/model"

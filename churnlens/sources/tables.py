@@ -28,12 +28,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return spark.read.schema(schema or RAW_TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_tables(spark: SparkSession, tables_dir: str,
-                names: Sequence[str] = tuple(RAW_TABLES)) -> dict[str, DataFrame]:
-    """Read several raw tables at once, keyed by name."""
-    return {name: read_table(spark, tables_dir, name) for name in names}
-
-
 def read_optional(spark: SparkSession, tables_dir: str, name: str,
                   schema: T.StructType | None = None) -> DataFrame:
     """Read a table that may be missing; a missing one is an empty table.
@@ -51,18 +45,10 @@ def read_optional(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType,
-               columns: Sequence[str] | None = None, limit: int | None = None) -> DataFrame:
-    """Read UTF-8 JSON lines with a declared schema; a malformed line fails the job.
-
-    ``columns`` prunes the result and ``limit`` keeps a preview-sized prefix of
-    the file for interactive looks; jobs leave both unset.
-    """
+               columns: Sequence[str] | None = None) -> DataFrame:
+    """Read UTF-8 JSON lines with a declared schema, optionally only some columns; a malformed line fails the job."""
     df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    if columns:
-        df = df.select(*columns)
-    if limit is not None:
-        df = df.limit(limit)
-    return df
+    return df.select(*columns) if columns else df
 
 
 def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
