@@ -4,12 +4,13 @@ Pages of one host share templates. Their document trees are merged: a node of th
 style tree is an element's path of tags, classes and ids. Its importance is the larger
 of two entropies over the host's pages, of what it looks like (how many blocks of text
 it holds) and of what it says. A menu or notice that is alike everywhere has low
-entropy and is removed from every page of the host.
+entropy and is removed from every page of the host. Pages of equal content count once,
+so articles that many pages copy stay whole.
 
 Markup that declares itself comes first: elements for navigation, forms, scripts and
 the like, or whose class or id names an advert, menu or comment list, never count as
-content. Where a page marks its article, that element is the main text whatever its
-importance, so articles that many pages copy stay whole.
+content. Where a page marks its article, the main text lies in that element, and what the
+site repeats inside it goes like any other node of low importance.
 
 Defined results: a null or empty page has no text. White space in a block becomes one
 blank, character references are decoded, and blocks are joined by line breaks in page
@@ -20,7 +21,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +33,8 @@ from churnlens.llm.storage import stored
 
 #: Pages a host needs before its style tree speaks, and the importance below which a node goes.
 PAGES, IMPORTANT = 5, 0.3
+#: Parts that the pages of a host are dealt into, so that a large host is no single task.
+PARTS = 64
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ASIDE = frozenset("nav footer aside form script style noscript template button select textarea iframe svg head dialog menu".split())
 BLOCKS = frozenset("address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -106,6 +111,22 @@ def blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return parser.found
 
 
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def parts(html: str | None) -> tuple[int, list[dict], list[dict]]:
+    """A digest of a page's content, the content in runs of equal path, and what each node of the page looks like and says."""
+    found = blocks(html)
+    content = [b for b in found if b[1]] or found
+    nodes: dict[str, list[str]] = {}
+    for path, _, text in found:
+        nodes.setdefault(path, []).append(text)
+    ids = {path: digest(path) for path in nodes}
+    runs = [{"path": ids[path], "text": "\n".join(text for _, _, text in run)} for path, run in groupby(content, key=lambda b: b[0])]
+    return digest("\n".join(run["text"] for run in runs)), runs, [{"path": ids[p], "look": len(t), "says": digest("\n".join(t))} for p, t in nodes.items()]
+
+
 def main_text(df: DataFrame, key: str, url: str, html: str) -> DataFrame:
     """``key``, ``url`` and the page's main ``text``."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -113,14 +134,15 @@ def main_text(df: DataFrame, key: str, url: str, html: str) -> DataFrame:
 
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [[{"path": p, "marked": m, "text": t} for p, m, t in blocks(page)] for page in batch.html]
-            yield batch[["id", "url", "host"]].assign(blocks=found)
+            content, runs, nodes = zip(*map(parts, batch.html), strict=True) if len(batch) else ((), (), ())
+            yield batch[["id", "url", "host"]].assign(content=content, runs=runs, nodes=nodes)
 
-    read = stored(pages.mapInPandas(parsed, f"id {dict(df.dtypes)[key]}, url string, host string, blocks array<struct<path string, marked boolean, text string>>"))
-    read = read.withColumn("marked", F.exists("blocks", lambda b: b["marked"]))
+    schema = "url string, host string, content long, runs array<struct<path long, text string>>, nodes array<struct<path long, look int, says long>>"
+    read = pages.mapInPandas(parsed, f"id {dict(df.dtypes)[key]}, {schema}")  # parsed twice, as keeping every text would fill the disk
 
-    nodes = read.filter("not marked").select("host", F.monotonically_increasing_id().alias("page"), F.explode("blocks").alias("b"))
-    each = nodes.groupBy("host", "page", "b.path").agg(F.count("*").alias("look"), F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("says"))
+    nodes = read.select("host", "content", F.explode("nodes").alias("node"))
+    each = nodes.groupBy("host", "content", "node.path").agg(F.min(F.struct("node.look", "node.says")).alias("one"))
+    each = stored(each.select("host", "path", "one.*"))
 
     def entropy(of: str) -> DataFrame:
         """Entropy of a node's variants over the pages that have it, as a share of the most possible."""
@@ -130,8 +152,8 @@ def main_text(df: DataFrame, key: str, url: str, html: str) -> DataFrame:
 
     importance = entropy("look").join(entropy("says"), ["host", "path"])
     low = importance.filter(F.greatest("look", "says") < IMPORTANT).groupBy("host").agg(F.collect_set("path").alias("low"))
-    kept = F.when(F.col("marked"), F.filter("blocks", lambda b: b["marked"])).otherwise(
-        F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("low", F.array().cast("array<string>")), b["path"]))
-    )
-    joined = read.join(low, "host", "left")
-    return joined.select(F.col("id").alias(key), F.col("url").alias(url), F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
+    low = low.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = read.select("id", "url", "host", "runs", F.pmod(F.xxhash64("id", "content"), F.lit(PARTS)).cast("int").alias("part"))
+    kept = F.filter("runs", lambda run: ~F.array_contains(F.coalesce("low", F.array().cast("array<bigint>")), run["path"]))
+    joined = dealt.join(low, ["host", "part"], "left")
+    return joined.select(F.col("id").alias(key), F.col("url").alias(url), F.array_join(F.transform(kept, lambda run: run["text"]), "\n").alias("text"))

@@ -157,6 +157,13 @@ def test_main_text_without_marked_articles(spark):
     assert found == {**{i: f"News & more {i}\nsecond {i}" for i in range(8)}, 8: "", 9: "T\nbody text"}
 
 
+def test_main_text_drops_what_a_site_repeats_inside_its_articles(spark):
+    page = '<article><h1>Day {0}</h1><p>Story {0}</p><p class="tail">Read our guide</p></article>'
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(i, f"http://b.example/{i}", page.format(0)) for i in range(8, 16)]
+    found = {r[0]: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"), "page_id", "url", "html").collect()}
+    assert found == {i: f"Day {i}\nStory {i}" if i < 8 else "Day 0\nStory 0\nRead our guide" for i in range(16)}
+
+
 def test_lists_hold_as_of_the_fetch(spark):
     edits = spark.createDataFrame([("a.example", "block", 10), ("a.example", "remove", 20), ("a.example/ok", "allow", 12), (None, "block", 1)], "entry string, action string, at int")
     urls = [("http://a.example/x", 9), ("http://w.A.example:80/x", 10), ("http://a.example/ok/1", 15), ("http://a.example/okay", 15), ("http://a.example", 20), (None, 15), ("http://a.example", None)]
