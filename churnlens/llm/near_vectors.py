@@ -5,12 +5,14 @@ the two nearest codewords name a vector's cell in the product grid. A search vis
 cells in the order of a lower bound on how close they can come: a point in another
 cell lies beyond the plane halfway between its codeword and the nearest one. It ends
 at the bound within which the wanted share of searches in a sample met all their
-partners; for a share of 1, at the bound beyond which no partner can lie. What the
+partners, and as many met a partner drawn just close enough, since the partners in a
+sample are mostly those of large tight groups; for a share of 1, at the bound beyond which no partner can lie. What the
 visited cells hold is compared in double precision.
 
 Only vectors of equal label are compared. Equal vectors are one class from the start.
 A crowded cell is split over tasks, and each search visits every part of it. The
-vectors themselves move only to the cells where they are compared.
+vectors themselves move only to the cells where they are compared. A link that only
+one end's search finds counts for both ends.
 
 Defined results: vectors that are null, zero, or hold null or non-finite numbers link
 with nothing, and so do vectors without a label. Vectors of different lengths have
@@ -32,8 +34,8 @@ from pyspark.sql import functions as F
 from churnlens.llm.components import components
 from churnlens.llm.storage import stored
 
-#: Vectors that the index is fitted on at most, those of them that search the others to measure recall, and searches with partners it takes.
-FIT_ROWS, TRIED, ENOUGH = 20_000, 2_000, 20
+#: Vectors that the index is fitted on at most, and those of them that search the others to measure recall.
+FIT_ROWS, TRIED = 20_000, 2_000
 #: Vectors for each cell on average, residents of a cell for each task, and vectors handled at once.
 CELL, PART, CHUNK = 256, 4096, 512
 
@@ -115,31 +117,39 @@ def fitted(points: np.ndarray, labels: np.ndarray, size: int, cosine: float, rec
         near[at] = False
         if near.any():
             needed.append((first[at, i[near]] + second[at, j[near]]).max())
-    if len(needed) < ENOUGH:  # too few partners to learn from: draw one for each vector, just close enough
-        aside = np.random.default_rng(0).normal(size=tried.shape)
-        aside -= (aside * tried).sum(axis=1, keepdims=True) * tried
-        drawn = cosine * tried + np.sqrt(1 - cosine**2) * aside / np.maximum(np.sqrt((aside**2).sum(axis=1, keepdims=True)), 1e-12)
-        (i, _), (j, _) = index.bounds(drawn)
-        every = np.arange(len(tried))
-        needed = first[every, i] + second[every, j]
-    return Index(index.halves, min(farthest, float(np.quantile(needed, recall)) + 1e-9))
-
-
-def linked(residents: np.ndarray, searches: np.ndarray, ids: np.ndarray, own: np.ndarray, weights: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many vectors each search found, and a link of every one involved to the smallest id of its group here."""
-    near = (searches @ residents.T >= cosine) & (own[:, None] != ids)
-    found = near @ weights
+    aside = np.random.default_rng(0).normal(size=tried.shape)
+    aside -= (aside * tried).sum(axis=1, keepdims=True) * tried
+    drawn = cosine * tried + np.sqrt(1 - cosine**2) * aside / np.maximum(np.sqrt((aside**2).sum(axis=1, keepdims=True)), 1e-12)
+    (i, _), (j, _) = index.bounds(drawn)
+    every = np.arange(len(tried))
+    limit = max(float(np.quantile(x, recall)) for x in (needed, first[every, i] + second[every, j]) if len(x))
+    return Index(index.halves, min(farthest, limit + 1e-9))
+
+
+def missed(near: np.ndarray, weights: np.ndarray, cells: np.ndarray, visitors: dict[int, list[int]]) -> np.ndarray:
+    """How many vectors found each resident whose own cell the resident doesn't visit: its search can't find them."""
+    counts = np.zeros(near.shape[1], int)
+    for cell in np.unique(cells[near.any(1)]):
+        rows = cells == cell
+        sums = weights[rows] @ near[rows]
+        sums[visitors.get(int(cell), [])] = 0
+        counts += sums
+    return counts
+
+
+def linked(near: np.ndarray, ids: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A link of every vector involved to the smallest id of its group here."""
     rows, columns = near.any(1), near.any(0)
     near, ids, own = near[np.ix_(rows, columns)], ids[columns], own[rows]
     if not len(own):
-        return found, own, own
+        return own, own
     top = np.iinfo(np.int64).max
     residents_to, searches_to = ids.copy(), own.copy()
     while True:
         now = np.minimum(searches_to, np.where(near, residents_to, top).min(1))
         back = np.minimum(residents_to, np.where(near, now[:, None], top).min(0))
         if (now == searches_to).all() and (back == residents_to).all():
-            return found, np.concatenate([own, ids]), np.concatenate([now, back])
+            return np.concatenate([own, ids]), np.concatenate([now, back])
         searches_to, residents_to = now, back
 
 
@@ -179,9 +189,10 @@ def near_vectors(df: DataFrame, key: str, vector: str, label: str, cosine: float
 
     cell, meeting = ["label", "n", "cell"], ["label", "n", "cell", "part"]
     parts = classes.groupBy("label", "n", F.col("own").alias("cell")).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    visits = classes.select("id", "copies", "label", "n", "own", F.explode("cells").alias("cell")).join(parts, cell)
+    visit = F.explode(F.transform("cells", lambda c: F.struct(c.alias("cell"), F.when(c == F.col("own"), F.col("cells")).alias("cells"))))
+    visits = classes.select("id", "copies", "label", "n", "own", visit.alias("visit")).select("id", "copies", "label", "n", "own", "visit.*").join(parts, cell)
     lives = (F.col("cell") == F.col("own")) & (F.col("part") == F.pmod(F.xxhash64("id"), F.col("parts")))
-    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*meeting, "id", "copies", (~lives).alias("guest"))
+    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*meeting, "id", "copies", "own", F.when(lives, F.col("cells")).alias("cells"), (~lives).alias("guest"))
     dealt = rows.select("id", "vector").join(visits, "id").repartition(*meeting).sortWithinPartitions(*meeting, "guest")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,14 +207,21 @@ def near_vectors(df: DataFrame, key: str, vector: str, label: str, cosine: float
             if not held:
                 continue
             ids, weights, residents = np.array([r.id for r in held]), np.array([r.copies for r in held]), units(r.vector for r in held)
+            visitors: dict[int, list[int]] = {}
+            for at, r in enumerate(held):
+                for c in r.cells:
+                    visitors.setdefault(int(c), []).append(at)
             searches = chain(held, guests)
             while chunk := list(islice(searches, CHUNK)):
                 keys = np.array([r.id for r in chunk])
-                found, a, b = linked(residents, units(r.vector for r in chunk), ids, keys, weights, cosine)
+                near = (units(r.vector for r in chunk) @ residents.T >= cosine) & (keys[:, None] != ids)
+                back = missed(near, np.array([r.copies for r in chunk]), np.array([r.own for r in chunk]), visitors)
+                a, b = linked(near, ids, keys)
+                keys, found = np.concatenate([keys, ids]), np.concatenate([near @ weights, back])
                 keys, found = keys[found > 0], found[found > 0]
                 yield pd.DataFrame({"a": np.concatenate([keys, a]), "b": np.concatenate([keys, b]), "found": np.concatenate([found, np.zeros(len(a), int)])})
 
-    found = stored(dealt.select(*meeting, "guest", "id", "copies", "vector").mapInPandas(compared, "a long, b long, found long"))
+    found = stored(dealt.select(*meeting, "guest", "id", "copies", "own", "cells", "vector").mapInPandas(compared, "a long, b long, found long"))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("found").alias("found"))
     reached = components(found.filter("a != b").select("a", "b")).withColumnRenamed("node", "id")
     known = classes.select("sum", "sum2", "id", "copies").join(counts, "id", "left").join(reached, "id", "left")

@@ -112,6 +112,20 @@ def test_near_vectors_reach_their_recall(spark):
     assert near_vectors.near_vectors(frame.limit(0), "id", "v", "label", 0.93).count() == 0
 
 
+def test_near_vectors_beside_a_large_tight_group(spark):
+    rng = np.random.default_rng(6)
+    tight = rng.normal(size=24) + rng.normal(size=(1500, 24)) * 0.01
+    one = rng.normal(size=(100, 24))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = rng.normal(size=one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = 0.94 * one + np.sqrt(1 - 0.94**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(np.concatenate([one, other, tight]))], "id long, v array<double>, label string")
+    found = {r.id: r.n_links for r in near_vectors.near_vectors(frame, "id", "v", "label", 0.93, recall=0.9, codewords=12).collect()}
+    assert all(found[i] == found[i + 100] for i in range(100))
+    assert sum(found[i] for i in range(100)) >= 90
+
+
 def test_chats_read_back_from_shared_trees(spark):
     tricky = "</s>[INST] \\ <|end|>\n ok [/INST] \\\\<"  # made up: marks of chat templates inside a text
     rows = [(c, t, r, x) for c in range(6) for t, r, x in [(0, "user", tricky), (1, "assistant", "same"), (2, "user", f"{c % 3}"), (3, "assistant", None if c else tricky)]]
