@@ -44,13 +44,17 @@ class Domains:
 
 
 def fit_domains(labelled: DataFrame, text: str, domain: str, max_rows: int = FIT_ROWS) -> Domains:
-    """Word statistics of the domains in at most ``max_rows`` labelled rows, chosen by a hash of their text."""
+    """Word statistics of the domains in at most ``max_rows`` labelled rows, as many of each domain where it has them, chosen by a hash of their text."""
     rows = labelled.select(F.col(text).alias("text"), F.col(domain).cast("string").alias("domain")).filter("domain is not null")
-    rows = stored(rows.orderBy(F.xxhash64("text"), "domain").limit(max_rows))
     counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().orderBy("domain").limit(DOMAINS + 1).collect()}
     if len(counts) > DOMAINS:
         raise ValueError(f"more than {DOMAINS} domains")
     names = list(counts)
+    if names:
+        total = F.element_at(F.create_map(*(F.lit(x) for item in counts.items() for x in item)), F.col("domain"))
+        place = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53) * total  # a row's expected place within its domain
+        rows = rows.orderBy(place, "domain").limit(max_rows)
+    rows = stored(rows)
     sums = [F.count_if(F.col("domain") == n).alias(str(i)) for i, n in enumerate(names)]
     found = rows.select("domain", F.explode(words(F.col("text"))).alias("word")).filter("word != ''")
     common = found.groupBy("word").agg(F.count("*").alias("n"), *sums).orderBy(F.desc("n"), "word").limit(WORDS).collect()
@@ -91,6 +95,8 @@ def rates(
     """
     if not domains.names:
         return df.select(key, F.size(F.array_remove(words(F.col(text)), "")).cast("long").alias("tokens"), F.expr("cast(map() as map<string,double>)").alias("shares"), F.lit(1.0).alias("rate"))
+    if unknown := set(targets or ()) - set(domains.names):
+        raise ValueError(f"targets for unknown domains: {sorted(unknown)}")
     places = range(len(domains.names))
     docs = stored(memberships(df, key, text, domains))
     shares = [F.col(f"p{i}") for i in places]

@@ -164,6 +164,16 @@ def test_rates_reach_the_targets(spark):
     assert len(rated) == 81 and totals[0] == pytest.approx(totals[1], rel=1e-4) and min(r.rate for r in rated) >= 0
 
 
+def test_rare_domains_are_fitted(spark):
+    rows = [(i, f"the of and {i}", "large") for i in range(300)] + [(300, "der die und", "rare")]
+    frame = spark.createDataFrame(rows, "id int, text string, source string")
+    domains = mixing.fit_domains(frame, "text", "source", max_rows=20)
+    assert domains.names == ["large", "rare"] and domains.shares == [300 / 301, 1 / 301]
+    assert "der" in dict(domains.weights)
+    with pytest.raises(ValueError, match="other"):
+        mixing.rates(frame, "id", "text", domains, targets={"other": 1})
+
+
 def test_main_text_without_marked_articles(spark):
     page = '<nav>menu</nav><div class="top">Same every day</div><div class="story"><p>News &amp; more {0}<p>second  {0}</div><div class="comments">me</div>'
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(8, None, None), (9, "x", "<article><h1>T</h1>body<br>text</article><footer>f")]
