@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, licenses, main_text, mixing, near_copies, near_vectors, toxicity
+from churnlens.llm import bpe, language_model, licenses, main_text, mixing, near_copies, near_vectors, ranked_search, toxicity
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -85,3 +85,17 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The article of every web page, without the page around it."""
     found = main_text.main_text(table(spark, tables, "pages"), "page_id", "url", "html")
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    found = ranked_search.search(table(spark, tables, "documents"), "doc_id", "text", table(spark, tables, "benchmark"), "item_id", "text")
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is under a language model that a fifth of the documents take no part in."""
+    docs = table(spark, tables, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    found = language_model.scores(docs, "doc_id", "text", ~apart)
+    return found.select("doc_id", apart.alias("held_out"), *found.columns[1:])
