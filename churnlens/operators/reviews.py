@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens import params
-from churnlens.functions.columns import parse_event_time
+from churnlens.functions.columns import parse_event_time, text_length
+from churnlens.sources.workspace import ensure_checkpoint_dir
 
 REVIEW_FIELDS = ("user_id", "business_id", "stars", "useful", "funny", "cool", "text")
 
+# Review ids that are broadcast at most (some 30 MB of them); beyond it they are joined by a shuffle.
+BROADCAST_IDS = 500_000
+
 
 def with_review_time(review: DataFrame, source: str = "date", name: str = "review_time") -> DataFrame:
     """Add the parsed, zone-less review time (null for unusable dates)."""
@@ -32,6 +36,32 @@ def merge_repeated_reviews(review: DataFrame, fields: Sequence[str] = REVIEW_FIE
     return review.groupBy("review_id").agg(*aggs)
 
 
+def merge_with_text_length(review: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``merge_repeated_reviews`` with ``text_length``, the code points of the merged text, instead of the text.
+
+    Only a hash and a length of each text cross the shuffle. The merged rows are
+    checkpointed; texts are read again only for reviews whose copies differ in
+    them, as there the largest text decides.
+    """
+    ensure_checkpoint_dir(review.sparkSession)
+    digest = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    merged = review.groupBy("review_id").agg(
+        *[F.max(c).alias(c) for c in fields], F.max(parse_event_time("date")).alias("review_time"),
+        F.max(text_length("text")).alias("text_length"),
+        F.coalesce(F.min(digest) != F.max(digest), F.lit(False)).alias("_revised")).checkpoint()
+    revised = merged.filter("_revised").drop("_revised", "text_length")
+    count = revised.count()
+    once = merged.filter("NOT _revised").drop("_revised")
+    if not count:
+        return once
+    ids = revised.select(F.col("review_id").alias("_id"))
+    ids = F.broadcast(ids) if count <= BROADCAST_IDS else ids
+    texts = (review.join(ids, F.col("review_id").eqNullSafe(F.col("_id")), "left_semi")
+             .groupBy(F.col("review_id").alias("_id")).agg(text_length(F.max("text")).alias("text_length")))
+    again = revised.join(texts, F.col("review_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return once.unionByName(again)
+
+
 def review_failure_reason(lo: float = params.STARS_LO, hi: float = params.STARS_HI) -> F.Column:
     """Why a raw review row fails validation, or null when it passes."""
     time = parse_event_time("date")

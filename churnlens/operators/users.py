@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from churnlens import params
 from churnlens.functions.columns import (
-    elite_years, friends_count, member_years, parse_event_time, ratio, text_length, ts_lit,
+    elite_years, friends_count, member_years, parse_event_time, ratio, ts_lit,
 )
 from churnlens.operators.relational import enrich, fill_missing, filter_since
-from churnlens.operators.reviews import merge_repeated_reviews
+from churnlens.operators.reviews import merge_repeated_reviews, merge_with_text_length
 
 FEATURE_COLUMNS = (
     "user_id", "last_review_date", "churn_label", "review_count", "average_stars", "fans",
@@ -85,7 +85,7 @@ def _behavior_aggs() -> list[Column]:
         F.coalesce(F.sum("cool"), F.lit(0)).cast("bigint").alias("cool_sum"),
         stars_count.alias("stars_count"),
         F.avg("stars").alias("stars_mean"),
-        ratio(F.coalesce(F.sum(text_length("text")), F.lit(0)), stars_count).alias("avg_len"),
+        ratio(F.coalesce(F.sum("text_length"), F.lit(0)), stars_count).alias("avg_len"),
         F.when(stars_count == 1, F.lit(0.0))
          .otherwise(F.sqrt(F.try_divide(F.var_samp("stars"), stars_count))).alias("rating_std"),
     ]
@@ -96,23 +96,21 @@ def user_behavior_features(review: DataFrame) -> DataFrame:
 
     ``rating_std`` is the standard error ``sqrt(var_samp / n)``, 0 for one review.
     """
-    merged = merge_repeated_reviews(review).filter(F.col("user_id").isNotNull())
-    return merged.groupBy("user_id").agg(*_behavior_aggs())
+    merged = merge_with_text_length(review, ("user_id", "stars", "useful", "funny", "cool"))
+    return merged.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(*_behavior_aggs())
 
 
 def user_features(review: DataFrame, reviewer: DataFrame, as_of: datetime = params.AS_OF,
                   inactive_days: int = params.INACTIVE_DAYS) -> DataFrame:
     """The 18-column user feature table: label, profile and review behaviour.
 
-    The label and the behaviour come from one aggregate over merged reviews, then
-    one left join adds the profile; every null numeric output becomes 0.
+    Every user named in any review row has a row here, and the last review date is
+    the latest in those rows: a copy that was later re-sent under another user
+    still shows that its first user was active. The behaviour counts merged
+    reviews. Every null numeric output becomes 0.
     """
-    merged = merge_repeated_reviews(review).filter(F.col("user_id").isNotNull())
-    per_user = merged.groupBy("user_id").agg(
-        F.max("review_time").alias("last_review_date"), *_behavior_aggs())
-    per_user = per_user.withColumn(
-        "churn_label", churn_label(F.col("last_review_date"), as_of, inactive_days))
-    joined = enrich(per_user, user_profile_features(reviewer, as_of), key="user_id")
+    joined = enrich(churn_labels(review, as_of, inactive_days), user_behavior_features(review),
+                    user_profile_features(reviewer, as_of), key="user_id")
     return fill_missing(joined.select(*FEATURE_COLUMNS))
 
 
@@ -144,9 +142,9 @@ def recency_features(review: DataFrame, reviewer: DataFrame, as_of: datetime = p
     """Days since the last review, account age in days and mean recent review length."""
     as_of_day = F.to_date(ts_lit(as_of))
     labels = churn_labels(review, as_of)
-    merged = merge_repeated_reviews(review, fields=("user_id", "text")).filter(F.col("user_id").isNotNull())
+    merged = merge_with_text_length(review, ("user_id",)).filter(F.col("user_id").isNotNull())
     recent = filter_since(merged, "review_time", ts_lit(params.cutoff(as_of, recent_days)))
-    recent_len = recent.groupBy("user_id").agg(F.avg(text_length("text")).alias("recent_avg_len"))
+    recent_len = recent.groupBy("user_id").agg(F.avg("text_length").alias("recent_avg_len"))
     joined = distinct_members(reviewer).select(
         "user_id", parse_event_time("member_since").alias("_joined"))
     return (enrich(labels, joined, recent_len, key="user_id")

@@ -74,9 +74,9 @@ MEMBERS = "SELECT DISTINCT ON (user_id) * FROM reviewer ORDER BY user_id"
 # The 18-column user feature table.
 USER_FEATURES = f"""
 WITH m AS ({MERGED_REVIEWS}),
+l AS ({USER_LABELS}),
 u AS (
-  SELECT user_id, max(review_time) AS last_review_date,
-         coalesce(sum(useful), 0) AS useful_sum, coalesce(sum(funny), 0) AS funny_sum,
+  SELECT user_id, coalesce(sum(useful), 0) AS useful_sum, coalesce(sum(funny), 0) AS funny_sum,
          coalesce(sum(cool), 0) AS cool_sum, count(stars) AS stars_count, avg(stars) AS stars_mean,
          coalesce(sum(length(text)), 0) / nullif(count(stars), 0) AS avg_len,
          CASE WHEN count(stars) = 1 THEN 0.0 ELSE sqrt(var_samp(stars) / nullif(count(stars), 0)) END AS rating_std
@@ -87,15 +87,15 @@ p AS (
          CASE WHEN elite IS NULL THEN 0 ELSE len(string_split(elite, ',')) END AS elite_years,
          2022 - year({MEMBER_SINCE_TIME}) + 1 AS member_years
   FROM ({MEMBERS}) r)
-SELECT u.user_id, u.last_review_date,
-       CASE WHEN u.last_review_date < {CUTOFF} THEN 1 ELSE 0 END AS churn_label,
+SELECT l.user_id, l.last_review_date, l.churn_label,
        coalesce(p.review_count, 0) AS review_count, coalesce(p.average_stars, 0) AS average_stars,
        coalesce(p.fans, 0) AS fans, coalesce(p.useful, 0) AS useful, coalesce(p.funny, 0) AS funny,
        coalesce(p.cool, 0) AS cool, coalesce(p.friends_count, 0) AS friends_count,
        coalesce(p.elite_years, 0) AS elite_years, coalesce(p.member_years, 0) AS member_years,
-       u.useful_sum, u.funny_sum, u.cool_sum, coalesce(u.stars_mean, 0) AS stars_mean,
+       coalesce(u.useful_sum, 0) AS useful_sum, coalesce(u.funny_sum, 0) AS funny_sum,
+       coalesce(u.cool_sum, 0) AS cool_sum, coalesce(u.stars_mean, 0) AS stars_mean,
        coalesce(u.avg_len, 0) AS avg_len, coalesce(u.rating_std, 0) AS rating_std
-FROM u LEFT JOIN p ON p.user_id = u.user_id"""
+FROM l LEFT JOIN u ON u.user_id = l.user_id LEFT JOIN p ON p.user_id = l.user_id"""
 
 # The compact feature table.
 USER_FEATURES_COMPACT = f"""

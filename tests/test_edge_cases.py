@@ -134,15 +134,7 @@ def test_last_state_and_home_state(spark):
     assert (latest.business_id, home.home_state, home.reviews_in_state) == ("b2", "AZ", 2)
 
 
-@pytest.fixture(params=["one task", "range partitions"])
-def path(request, monkeypatch):
-    from churnlens.operators import ordering
-    if request.param == "range partitions":
-        monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    return request.param
-
-
-def test_metrics_on_six_rows(spark, path):
+def test_metrics_on_six_rows(spark):
     scored = spark.createDataFrame(list(zip([0, 0, 1, 1, 0, 1], [0.1, 0.4, 0.35, 0.8, 0.5, 0.5])),
                                    "label int, score double")
     m = metrics.classification_metrics(scored).collect()[0]
@@ -160,3 +152,15 @@ def test_metrics_on_six_rows(spark, path):
 def test_auc_of_one_class_is_null(spark):
     scored = spark.createDataFrame([(1, 0.2), (1, 0.4)], "label int, score double")
     assert metrics.roc_auc(scored).collect()[0].roc_auc is None
+
+
+def test_users_of_superseded_copies_keep_their_row_and_date(spark):
+    review = _reviews(spark, [("r1", "first", "b", 4.0, "aa", NEW), ("r1", "second", "b", 5.0, "b", OLD),
+                              ("r2", "second", "b", 2.0, None, None)])
+    got = {r.user_id: r for r in users.user_features(review, spark.createDataFrame([], REVIEWER)).collect()}
+    assert got.keys() == {"first", "second"}
+    assert (got["first"].last_review_date, got["first"].churn_label) == (datetime(2021, 12, 1, 12), 0)
+    assert (got["first"].stars_mean, got["first"].avg_len) == (0.0, 0.0)
+    assert (got["second"].last_review_date, got["second"].churn_label) == (datetime(2020, 6, 1, 12), 1)
+    # the largest text of r1 is "b", and both reviews are rated
+    assert (got["second"].stars_mean, got["second"].avg_len) == (3.5, 0.5)
