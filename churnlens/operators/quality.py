@@ -130,3 +130,32 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("r.s.mean").alias("mean"), F.col("r.s.std").alias("std"), F.col("r.s.min").alias("min"),
         F.col("r.s.q")[0].alias("p25"), F.col("r.s.q")[1].alias("p50"), F.col("r.s.q")[2].alias("p75"),
         F.col("r.s.max").alias("max"))
+
+
+def leaf_columns(schema: T.StructType, prefix: str = "") -> list[tuple[str, T.DataType]]:
+    """Names and types of all columns, with the fields of a struct as ``struct.field``."""
+    found = []
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            found += leaf_columns(field.dataType, f"{prefix}{field.name}.")
+        else:
+            found.append((f"{prefix}{field.name}", field.dataType))
+    return found
+
+
+def column_accounts(df: DataFrame, name: str) -> DataFrame:
+    """Rows, nulls and content totals of every column, to compare a table with its copy.
+
+    ``characters`` sums the code points of a string column, ``total`` the values of a
+    numeric one. All columns are counted in one pass.
+    """
+    def account(column: str, kind: T.DataType) -> F.Column:
+        text = isinstance(kind, T.StringType)
+        content = F.coalesce(F.sum(F.length(column) if text else F.col(column)).cast("double"), F.lit(0.0))
+        return F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.count("*").alias("rows"),
+                        F.count_if(F.col(column).isNull()).alias("nulls"),
+                        (content if text else F.lit(None)).cast("bigint").alias("characters"),
+                        (F.lit(None) if text else content).cast("double").alias("total"))
+
+    accounts = F.array(*[account(*leaf) for leaf in leaf_columns(df.schema)])
+    return df.agg(accounts.alias("a")).select(F.explode("a").alias("a")).select("a.*")

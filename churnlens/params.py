@@ -6,7 +6,7 @@ jobs use when nothing else is given.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 # Analysis date and windows: a user or business is quiet when its last review is
 # more than ``INACTIVE_DAYS`` before ``AS_OF``; "recent" reviews are those in the
@@ -55,3 +55,7 @@ def cutoff(as_of: datetime = AS_OF, days: int = INACTIVE_DAYS) -> datetime:
 
 # Users that a model is fitted and validated on at most; beyond it, a share of them chosen by a hash of their id.
 MAX_TRAINING_USERS = 1_000_000
+
+# Dates at which the history of churn is judged, and snapshots of the one-year forecast: fit on the first, test on the second.
+HISTORY_MONTHS = (date(2005, 4, 1), date(2022, 1, 1))
+FORECAST_SNAPSHOTS = (date(2020, 1, 20), date(2021, 1, 19))

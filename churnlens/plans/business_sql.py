@@ -196,3 +196,19 @@ n AS (SELECT month, count(*) AS new_users FROM (
 SELECT a.month, a.reviews, a.active_users, coalesce(n.new_users, 0) AS new_users
 FROM (SELECT month, count(*) AS reviews, count(DISTINCT user_id) AS active_users FROM m GROUP BY month) a
 LEFT JOIN n ON n.month = a.month"""
+
+MARKET_ACTIVITY_TREND_SQL = f"""
+WITH e AS (
+  SELECT business_id, year(review_time) AS year, 'r' AS kind FROM ({MERGED_REVIEWS}) m
+  UNION ALL SELECT business_id, year({REVIEW_TIME}), 'c'
+  FROM (SELECT business_id, unnest(string_split(date, ', ')) AS date FROM (SELECT DISTINCT * FROM checkin) d) x
+  UNION ALL SELECT business_id, year({REVIEW_TIME}), 't' FROM (SELECT DISTINCT * FROM tip) d),
+b AS (SELECT DISTINCT ON (business_id) business_id, {CLEAN_STATE} AS state_clean, {MAIN_CAT} AS main_cat FROM business),
+y AS (SELECT dimension, name, year, count(*) FILTER (WHERE kind = 'r') AS reviews,
+             count(*) FILTER (WHERE kind = 'c') AS checkins, count(*) FILTER (WHERE kind = 't') AS tips
+      FROM (SELECT 'category' AS dimension, main_cat AS name, year, kind FROM e JOIN b USING (business_id)
+            UNION ALL SELECT 'state', state_clean, year, kind FROM e JOIN b USING (business_id)) u
+      WHERE year IS NOT NULL GROUP BY ALL)
+SELECT y.dimension, y.name, CAST(y.year AS INTEGER) AS year, y.reviews, y.checkins, y.tips,
+       y.reviews / nullif(p.reviews, 0) - 1 AS reviews_change
+FROM y LEFT JOIN y p ON p.dimension = y.dimension AND p.name = y.name AND p.year = y.year - 1"""

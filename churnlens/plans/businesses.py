@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import parse_event_time
 from churnlens.operators import businesses as biz
-from churnlens.operators import reports
+from churnlens.operators import markets, reports
 from churnlens.operators.users import activity_span
 from churnlens.plans.common import Tables, output_dir, publish
 
@@ -98,3 +98,8 @@ def business_churn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of all, open, quiet, dropping and flagged businesses."""
     return reports.churn_totals(profile_of(spark, tables_dir))
 
+
+def market_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly reviews, check-ins and tips per main category and per state, to see which lose popularity."""
+    t = Tables(spark, tables_dir)
+    return markets.activity_trend(t.business, markets.yearly_events(t.review, t.checkin, t.tip))

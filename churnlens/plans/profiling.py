@@ -12,14 +12,14 @@ from churnlens.operators import quality
 from churnlens.operators.reviews import REVIEW_FIELDS, review_failure_reason
 from churnlens.plans.common import Tables, output_dir
 from churnlens.sources.sinks import write_csv, write_parquet
-from churnlens.sources.tables import read_raw, table_path
+from churnlens.sources.tables import read_table
 
 RAW_ORDER = ("business", "reviewer", "review", "tip", "checkin")
 PROFILED = ("business", "reviewer", "review")
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, table_path(tables_dir, name), name) for name in RAW_ORDER}
+    return {name: read_table(spark, tables_dir, name) for name in RAW_ORDER}
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,3 +99,42 @@ MODEL_FEATURE_MATRIX_SQL = f"""
 SELECT user_id, churn_label, [{", ".join(f"CAST({c} AS DOUBLE)" for c in PREDICTORS)}] AS features
 FROM ({USER_FEATURES}) f"""
 
+USER_CHURN_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, {REVIEW_TIME} AS t FROM review WHERE user_id IS NOT NULL AND {REVIEW_TIME} IS NOT NULL),
+d AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2005-03-01', DATE '2022-01-02', INTERVAL 1 MONTH)),
+s AS (SELECT day, user_id, max(t) < day - INTERVAL 365 DAY AS churned FROM d JOIN r ON t < day GROUP BY day, user_id),
+c AS (SELECT s.day, s.churned, coalesce(b.churned, false) AS before
+      FROM s LEFT JOIN s b ON b.user_id = s.user_id AND b.day = s.day - INTERVAL 1 MONTH)
+SELECT d.day AS as_of, count(c.day) AS users, count(c.day) FILTER (WHERE NOT churned) AS active,
+       count(c.day) FILTER (WHERE churned) AS churned, count(c.day) FILTER (WHERE churned AND NOT before) AS newly_churned,
+       count(c.day) FILTER (WHERE before AND NOT churned) AS returned,
+       count(c.day) FILTER (WHERE churned)::DOUBLE / nullif(count(c.day), 0) AS churn_rate
+FROM d LEFT JOIN c ON c.day = d.day WHERE d.day > DATE '2005-03-01' GROUP BY d.day"""
+
+CHURN_FORECAST_FEATURES_SQL = f"""
+WITH m AS (SELECT * FROM ({MERGED_REVIEWS}) x WHERE user_id IS NOT NULL AND review_time IS NOT NULL),
+s AS (SELECT * FROM (VALUES (DATE '2020-01-20'), (DATE '2021-01-19')) v(snapshot)),
+p AS (SELECT user_id, CAST({MEMBER_SINCE_TIME} AS DATE) AS joined FROM ({MEMBERS}) r),
+k AS (SELECT snapshot, user_id, count(*) AS reviews,
+             count(*) FILTER (WHERE review_time >= snapshot - INTERVAL 365 DAY) AS reviews_last_year,
+             snapshot - CAST(max(review_time) AS DATE) AS days_since_last_review,
+             snapshot - CAST(min(review_time) AS DATE) AS days_since_first_review,
+             avg(stars) AS stars_mean, avg(length(text)) AS avg_len
+      FROM m JOIN s ON review_time < snapshot GROUP BY snapshot, user_id)
+SELECT snapshot, k.user_id,
+       CASE WHEN EXISTS (SELECT 1 FROM m WHERE m.user_id = k.user_id AND m.review_time >= k.snapshot
+                         AND m.review_time < k.snapshot + INTERVAL 365 DAY) THEN 0 ELSE 1 END AS will_churn,
+       reviews, reviews_last_year, days_since_last_review, days_since_first_review,
+       snapshot - joined AS account_age_days, stars_mean, avg_len
+FROM k LEFT JOIN p ON p.user_id = k.user_id WHERE reviews_last_year > 0"""
+
+FRIEND_CHURN_FEATURES_SQL = f"""
+WITH f AS (SELECT DISTINCT user_id, unnest(string_split(friends, ', ')) AS friend FROM reviewer),
+c AS (SELECT f.user_id, count(*) AS friends, count(l.user_id) AS friends_reviewing,
+             coalesce(sum(l.churn_label), 0) AS friends_churned
+      FROM f LEFT JOIN ({USER_LABELS}) l ON l.user_id = f.friend
+      WHERE friend NOT IN ('', 'None') AND friend <> f.user_id GROUP BY f.user_id)
+SELECT r.user_id, coalesce(friends, 0) AS friends, coalesce(friends_reviewing, 0) AS friends_reviewing,
+       coalesce(friends_churned, 0) AS friends_churned,
+       friends_churned / nullif(friends_reviewing, 0) AS friends_churn_rate
+FROM (SELECT DISTINCT user_id FROM reviewer) r LEFT JOIN c ON c.user_id = r.user_id"""

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from churnlens import params
 from churnlens.functions.columns import parse_event_time, ratio
-from churnlens.operators import relational
+from churnlens.operators import history, relational
+from churnlens.operators.friends import friend_churn
 from churnlens.operators.relational import restrict_to_ids
 from churnlens.operators import users as ops
 from churnlens.operators.split import stratified_split, time_split
@@ -177,3 +178,21 @@ def feature_array(features: DataFrame, predictors=ops.PREDICTORS) -> DataFrame:
 def model_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user feature table as a 15-double predictor array and the label."""
     return feature_array(features_of(spark, tables_dir))
+
+
+def user_churn_history(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
+    """Active, churned, newly churned and returning users on the first day of every month, or on other ``dates``."""
+    return history.churn_history(Tables(spark, tables_dir).review, dates or history.first_days(*params.HISTORY_MONTHS))
+
+
+def churn_forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store what was known of active users at each snapshot, with what they did in the year after."""
+    t = Tables(spark, tables_dir)
+    folder = output_dir(spark, "churn_forecast_features", tables_dir)
+    return write_parquet(history.features_at(t.review, t.reviewer, params.FORECAST_SNAPSHOTS), f"{folder}/features")
+
+
+def friend_churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's friends, those who review and those who have churned."""
+    t = Tables(spark, tables_dir)
+    return friend_churn(t.reviewer, ops.churn_labels(t.review))

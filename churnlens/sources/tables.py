@@ -22,10 +22,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def export_path(exports_dir: str, name: str) -> str:
+    """Location of table ``name`` inside a folder of JSON-lines exports."""
+    return f"{exports_dir.rstrip('/')}/{name}.json"
+
+
+def missing_path(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err.getCondition() or err)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one raw Parquet table with its declared schema."""
-    return spark.read.schema(schema or RAW_TABLES[name]).parquet(table_path(tables_dir, name))
+    """Read one raw table with its declared schema: ``name.parquet``, or ``name.json`` where there is no Parquet."""
+    schema = schema or RAW_TABLES[name]
+    try:
+        return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    except AnalysisException as err:
+        if not missing_path(err):
+            raise
+        return read_jsonl(spark, export_path(tables_dir, name), schema)
 
 
 def read_optional(spark: SparkSession, tables_dir: str, name: str,
@@ -39,7 +54,7 @@ def read_optional(spark: SparkSession, tables_dir: str, name: str,
     try:
         return read_table(spark, tables_dir, name, schema)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+        if not missing_path(err):
             raise
         return spark.createDataFrame([], schema)
 
@@ -51,14 +66,6 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*columns) if columns else df
 
 
-def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw export in either of its delivered formats (Parquet or JSON lines)."""
-    schema = RAW_TABLES[name]
-    if path.endswith((".json", ".jsonl", ".ndjson")):
-        return read_jsonl(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reload a headed CSV report written by ``churnlens.sources.sinks.write_csv``."""
     return (spark.read.schema(schema)

@@ -60,3 +60,28 @@ def test_id_lists_and_parquet_round_trip(spark):
     assert sorted(r.user_id for r in tables.read_ids(spark, f"{folder}/ids").collect()) == ["u-3_x", "u1", "u2"]
     stored = sinks.write_parquet(ids, f"{folder}/p")
     assert sorted(stored.collect()) == sorted(ids.collect())
+
+
+def test_imported_exports_equal_the_tables(spark, tables_dir):
+    from churnlens.plans import imports, users
+    exports, folder = _fresh(), _fresh()
+    for name in schemas.RAW_TABLES:
+        tables.read_table(spark, tables_dir, name).write.json(f"{exports}/{name}.json")
+    accounts = imports.import_exports(spark, exports, folder)
+    assert accounts.count() == 52
+    for name in schemas.RAW_TABLES:
+        before, after = tables.read_table(spark, tables_dir, name), tables.read_table(spark, folder, name)
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+    labels = [sorted(users.user_churn_labels(spark, d).collect()) for d in (tables_dir, exports)]
+    assert labels[0] == labels[1]
+
+
+def test_a_broken_line_fails_the_import(spark):
+    from churnlens.plans import imports
+    exports = _fresh()
+    for name in schemas.RAW_TABLES:
+        # a made-up export whose second line is not an object
+        with open(f"{exports}/{name}.json", "w") as out:
+            out.write('{"business_id": "b1"}\n"business_id": "b2"\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        imports.import_exports(spark, exports, _fresh())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from churnlens.plans import business_sql, profiling, profiling_sql, user_sql, users
+from churnlens.plans import business_sql, businesses, profiling, profiling_sql, user_sql, users
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -20,6 +20,10 @@ CASES = [
     (users.class_weight, user_sql.CLASS_WEIGHT_SQL, []),
     (users.time_based_split, user_sql.TIME_BASED_SPLIT_SQL, ["user_id"]),
     (users.model_feature_matrix, user_sql.MODEL_FEATURE_MATRIX_SQL, ["user_id"]),
+    (users.user_churn_history, user_sql.USER_CHURN_HISTORY_SQL, ["as_of"]),
+    (users.churn_forecast_features, user_sql.CHURN_FORECAST_FEATURES_SQL, ["snapshot", "user_id"]),
+    (users.friend_churn_features, user_sql.FRIEND_CHURN_FEATURES_SQL, ["user_id"]),
+    (businesses.market_activity_trend, business_sql.MARKET_ACTIVITY_TREND_SQL, ["dimension", "name", "year"]),
     (profiling.table_row_counts, profiling_sql.TABLE_ROW_COUNTS_SQL, ["table_name"]),
     (profiling.review_time_range, profiling_sql.REVIEW_TIME_RANGE_SQL, []),
     (profiling.analysis_anchor_date, profiling_sql.ANALYSIS_ANCHOR_DATE_SQL, []),
