@@ -63,18 +63,12 @@ def score_curve(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
                 score: str = "score") -> DataFrame:
     """One row per distinct score (per group) with its positives, negatives and the
     running ``tp``/``fp`` (rows scoring at least that much) and rank from the top.
-
-    With ``by``, each group is summed in one task: it suits many groups of bounded size.
     """
     per_score = scored.groupBy(*by, F.col(score).alias("score")).agg(
         F.sum(F.col(label).cast("bigint")).alias("pos"),
         F.sum((F.col(label) != 1).cast("bigint")).alias("neg"))
     per_score = per_score.withColumn("one", F.lit(1).cast("bigint"))
-    if by:
-        upto = Window.partitionBy(*by).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        curve = per_score.select("*", *[F.sum(c).over(upto).alias(f"cum_{c}") for c in ("pos", "neg", "one")])
-    else:
-        curve = running_sums(per_score, [F.col("score").desc()], ["pos", "neg", "one"])
+    curve = running_sums(per_score, [F.col("score").desc()], ["pos", "neg", "one"], by=by)
     return curve.select(*by, "score", "pos", "neg", F.col("cum_pos").alias("tp"),
                         F.col("cum_neg").alias("fp"), F.col("cum_one").alias("k"))
 
@@ -172,3 +166,16 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEEP_THRES
     return (long.withColumn("best", (F.row_number().over(best) == 1) & F.col("meets_target"))
             .select("threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1",
                     "meets_target", "best").orderBy("threshold"))
+
+
+def tuned_threshold(scored: DataFrame, min_precision: float, default: float = params.THRESHOLD,
+                    label: str = "label", score: str = "score") -> float:
+    """The score from which on precision is at least ``min_precision`` and recall is highest.
+
+    Every distinct score is a candidate, ties go to the larger one, and ``default`` is
+    returned when none reaches the precision.
+    """
+    curve = score_curve(scored, label=label, score=score)
+    enough = curve.filter(ratio_or_zero("tp", F.col("tp") + F.col("fp")) >= min_precision)
+    best = enough.orderBy(F.col("tp").desc(), F.col("score").desc()).select("score").first()
+    return best["score"] if best else default

@@ -48,6 +48,9 @@ MAX_ROUNDS = 800
 PATIENCE = 50
 THRESHOLD = 0.5
 
+# Precision on validation users that a tuned threshold must reach.
+TARGET_PRECISION = 0.80
+
 
 def cutoff(as_of: datetime = AS_OF, days: int = INACTIVE_DAYS) -> datetime:
     """The instant ``days`` whole days before ``as_of``."""

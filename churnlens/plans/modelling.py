@@ -9,7 +9,10 @@ and unchanged input finds its model.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel
@@ -17,18 +20,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens import params
-from churnlens.operators import metrics
+from churnlens.operators import explain, metrics
 from churnlens.operators import model as gbt
-from churnlens.operators.relational import home_state_per_user, ranked_top_k
+from churnlens.operators.relational import fill_missing, home_state_per_user, ranked_top_k
 from churnlens.operators.split import stratified_split
 from churnlens.operators.users import PREDICTORS
-from churnlens.plans.common import Tables, output_dir
-from churnlens.plans.users import feature_array, features_of
+from churnlens.plans.common import Tables, output_dir, publish
+from churnlens.plans.users import churn_forecast_features, feature_array, features_of
 from churnlens.sources.sinks import write_csv, write_parquet
 from churnlens.sources.workspace import fresh_dir
 
 FIRST_BUDGET = 100
 
+# Predictors of the one-year forecast, in the order of the feature vector.
+FORECAST_PREDICTORS = ("reviews", "reviews_last_year", "days_since_last_review", "days_since_first_review",
+                       "account_age_days", "stars_mean", "avg_len")
+
 
 @dataclass
 class ChurnModel:
@@ -88,18 +95,20 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def content_key(features: DataFrame) -> str:
-    """A short key of the rows' content, whatever their order; numbers count to six decimals."""
+    """A short key of the rows' content, whatever their order.
+
+    Means differ in their last digits with the order of the rows, so numbers count to nine decimals.
+    """
     kinds = dict(features.dtypes)
-    columns = [F.round(c, 6) if kinds[c] == "double" else F.col(c) for c in sorted(features.columns)]
+    columns = [F.round(c, 9) if kinds[c] == "double" else F.col(c) for c in sorted(features.columns)]
     rows, total = features.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
     return hashlib.sha1(f"{rows} {total}".encode()).hexdigest()[:12]
 
 
-def training_users(rows: DataFrame, most: int = params.MAX_TRAINING_USERS) -> DataFrame:
-    """The rows outside the test split: all of them, or about ``most`` chosen by a hash of the user."""
-    train = rows.filter(F.col("split") != "test")
-    share = min(1.0, most / max(train.count(), 1))
-    return train.filter(F.pmod(F.xxhash64("user_id", F.lit(params.SEED)), F.lit(1_000_000)) < share * 1_000_000)
+def bounded(rows: DataFrame, most: int = params.MAX_TRAINING_USERS) -> DataFrame:
+    """The rows that a model is fitted on: all of them, or about ``most`` chosen by a hash of the user."""
+    share = min(1.0, most / max(rows.count(), 1))
+    return rows.filter(F.pmod(F.xxhash64("user_id", F.lit(params.SEED)), F.lit(1_000_000)) < share * 1_000_000)
 
 
 def early_stopped(spark: SparkSession, rows: DataFrame, folder: str, metric: str = "roc_auc",
@@ -107,12 +116,13 @@ def early_stopped(spark: SparkSession, rows: DataFrame, folder: str, metric: str
                   max_rounds: int = params.MAX_ROUNDS):
     """Fit with a growing round budget until the patience rule stops on validation ``metric``.
 
-    Returns the fit's path, its per-round log, the best and the last round run.
-    Each budget's fit and log are stored, so a second metric reuses them.
+    The fit users are bounded; every validation user is scored. Returns the fit's path,
+    its per-round log, the best and the last round run, and the positive weight. Each
+    budget's fit and log are stored, so a second metric reuses them.
     """
     settings = settings or gbt.BoostingSettings()
-    rows = training_users(rows)
-    fit_rows = rows.filter(F.col("split") == "fit")
+    fit_rows = bounded(rows.filter(F.col("split") == "fit"))
+    scored_rows = fit_rows.unionByName(rows.filter(F.col("split") == "validation"))
     pos_weight = fit_rows.agg(F.coalesce(F.try_divide(
         F.count_if(F.col("churn_label") != 1).cast("double"),
         F.count_if(F.col("churn_label") == 1).cast("double")), F.lit(1.0))).first()[0]
@@ -128,7 +138,7 @@ def early_stopped(spark: SparkSession, rows: DataFrame, folder: str, metric: str
             log = _stored(spark, f"{path}/curve")
         if log is None:
             _, table, _ = gbt.load(spark, path)
-            log = write_parquet(staged_curve(rows, table), f"{path}/curve")
+            log = write_parquet(staged_curve(scored_rows, table), f"{path}/curve")
         valid = [(r["round"], r[metric]) for r in
                  log.filter(F.col("split") == "validation").orderBy("round").collect()]
         best, last = gbt.first_stop(valid, patience)
@@ -146,17 +156,17 @@ def trained_churn_model(spark: SparkSession, tables_dir: str, features: DataFram
     """
     source = features if features is not None else features_of(spark, tables_dir)
     folder = f"{output_dir(spark, 'churn_model', tables_dir)}/{content_key(source)}"
-    meta = gbt.load_metadata(spark, f"{folder}/final")
-    if meta is None:
-        rows = write_parquet(model_rows(source, folder), f"{folder}/rows")
-        path, log, best, last, pos_weight = early_stopped(spark, rows, folder)
-        final_meta = {
-            "feature_order": list(PREDICTORS), "best_round": best, "rounds_run": last,
-            "threshold": params.THRESHOLD, "pos_weight": pos_weight, "metric": "roc_auc",
-            "source": path,
-        }
-        gbt.save_metadata(f"{folder}/final", {**final_meta, "model_path": f"{path}/gbt"})
+    return stored_model(spark, folder, lambda: model_rows(source, folder), PREDICTORS)
+
+
+def stored_model(spark: SparkSession, folder: str, rows: Callable[[], DataFrame], order: Sequence[str]) -> ChurnModel:
+    """The model of ``folder``, trained first on ``rows()`` (predictors in ``order``) when there is none."""
+    if gbt.load_metadata(spark, f"{folder}/final") is None:
+        path, log, best, last, pos_weight = early_stopped(spark, write_parquet(rows(), f"{folder}/rows"), folder)
         write_parquet(_training_log(log, best, last), f"{folder}/final/log")
+        gbt.save_metadata(f"{folder}/final", {
+            "feature_order": list(order), "best_round": best, "rounds_run": last, "threshold": params.THRESHOLD,
+            "pos_weight": pos_weight, "metric": "roc_auc", "model_path": f"{path}/gbt"})
     model, table, meta = gbt.load(spark, f"{folder}/final")
     return ChurnModel(f"{folder}/final", model, table, meta)
 
@@ -180,7 +190,11 @@ def churn_model_train_evaluate(spark: SparkSession, tables_dir: str, features: D
     Writes the test metrics (accuracy, precision, recall, F1, ROC-AUC, average
     precision) beside the model; returns the test predictions.
     """
-    cm = trained_churn_model(spark, tables_dir, features)
+    return evaluated(spark, trained_churn_model(spark, tables_dir, features))
+
+
+def evaluated(spark: SparkSession, cm: ChurnModel) -> DataFrame:
+    """Predictions for the model's test users, stored beside it with their metrics."""
     test = _rows(spark, cm).filter(F.col("split") == "test")
     scored = cm.score(test, keep=("user_id", "churn_label"))
     stored = write_parquet(scored.select("user_id", "churn_label", "churn_probability", "pred"),
@@ -238,17 +252,24 @@ def feature_importance(spark: SparkSession, tables_dir: str, top: int = 10) -> D
 
 
 def churn_model_persist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the model with its metadata to a fresh folder, reload it and compare scores."""
+    """Train the model in memory, save it to a fresh folder, reload it and compare both on every user.
+
+    ``same`` holds when the reloaded trees put the user into the same leaf of every tree
+    as the trees in memory, and give the same probability.
+    """
     cm = trained_churn_model(spark, tables_dir)
+    rows = _rows(spark, cm)
+    fitted = gbt.fit(bounded(rows.filter(F.col("split") == "fit")), cm.table.rounds, gbt.BoostingSettings(),
+                     cm.meta["pos_weight"])
     folder = fresh_dir(spark, "churn_model_persist")
-    gbt.save(cm.model, folder, cm.meta)
+    gbt.save(fitted, folder, cm.meta)
     model, table, meta = gbt.load(spark, folder)
-    reloaded = ChurnModel(folder, model, table, meta)
-    rows = _rows(spark, cm)
-    before = cm.score(rows).select("user_id", F.col("churn_probability").alias("_before"))
-    after = reloaded.score(rows).select("user_id", "churn_probability")
-    return after.join(before, "user_id").select(
-        "user_id", "churn_probability", (F.col("churn_probability") == F.col("_before")).alias("same"),
+    both = gbt.whole_scores(rows, fitted, ("user_id", "features"), "_before")
+    both = gbt.whole_scores(both, model, ("user_id", "features", "_before"), "_after")
+    compared = both.select("user_id", "features", (F.col("_after") == F.col("_before")).alias("same"))
+    scored = ChurnModel(folder, model, table, meta).score(compared, keep=("user_id", "same"))
+    return scored.select(
+        "user_id", "churn_probability", "same",
         F.array(*[F.lit(c) for c in meta["feature_order"]]).alias("feature_order"),
         F.lit(int(meta["best_round"])).alias("best_round"),
         F.lit(float(meta.get("threshold", params.THRESHOLD))).alias("threshold"))
@@ -281,12 +302,15 @@ def batch_score_users(spark: SparkSession, tables_dir: str, features: DataFrame
 
 
 def churn_model_refit_full(spark: SparkSession, tables_dir: str, metric: str = "average_precision") -> DataFrame:
-    """Pick the round count on validation ``metric``, refit on all training users, score test users."""
+    """Pick the round count on validation ``metric``, refit on all training users, score test users.
+
+    Beyond ``params.MAX_TRAINING_USERS`` training users the refit takes a share of them, chosen by a hash.
+    """
     cm = trained_churn_model(spark, tables_dir)
     folder = cm.path.removesuffix("/final")
     rows = _rows(spark, cm)
     _, _, best, _, _ = early_stopped(spark, rows, folder, metric=metric)
-    train = training_users(rows)
+    train = bounded(rows.filter(F.col("split") != "test"))
     settings = gbt.BoostingSettings()
     refit = gbt.fit(train, best, settings)
     path = f"{output_dir(spark, 'churn_model_refit_full', tables_dir)}/model"
@@ -320,3 +344,63 @@ def high_risk_users_top_k(spark: SparkSession, tables_dir: str, k: int = 1000) -
     last = _rows(spark, cm).select("user_id", "last_review_date")
     return top.join(last, "user_id", "left").select(
         F.col("rank").cast("int"), "user_id", "churn_probability", "last_review_date")
+
+
+def churn_score_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each predictor raised or lowered every user's churn score, as Shapley values.
+
+    Each predictor's mean absolute contribution is reported beside the model.
+    """
+    cm = trained_churn_model(spark, tables_dir)
+    found = explain.contributions(cm.score(_rows(spark, cm), keep=("user_id", "features")), cm.table, cm.best_round,
+                                  ("user_id", "churn_probability"))
+    probability = F.col("churn_probability")
+    stored = write_parquet(found.select("user_id", "churn_probability", F.ln(probability / (1 - probability)).alias("score"),
+                                        "base_score", "contributions"), f"{cm.path}/explanations")
+    names = F.array(*[F.lit(c) for c in cm.meta["feature_order"]])
+    each = stored.select(F.explode(F.arrays_zip(names.alias("feature"), F.col("contributions").alias("c"))).alias("f"))
+    report = each.groupBy(F.col("f.feature").alias("feature")).agg(F.avg(F.abs("f.c")).alias("mean_abs_contribution"))
+    publish(report, f"{cm.path}/explanation_report", order=[F.col("mean_abs_contribution").desc()])
+    return stored
+
+
+def churn_threshold_tune(spark: SparkSession, tables_dir: str, min_precision: float = params.TARGET_PRECISION) -> DataFrame:
+    """Choose the threshold of best recall at the target precision and save it with a copy of the model.
+
+    The copy in ``tuned`` beside the model refers to the same trees, and ``batch_score``
+    uses its threshold. The original keeps its own.
+    """
+    cm = trained_churn_model(spark, tables_dir)
+    rows = _rows(spark, cm).filter(F.col("split").isin("validation", "test"))
+    scored = write_parquet(cm.score(rows, keep=("split", "churn_label")), f"{cm.path}/tuning_scores").select(
+        "split", F.col("churn_label").alias("label"), F.col("churn_probability").alias("score"))
+    threshold = metrics.tuned_threshold(scored.filter(F.col("split") == "validation"), min_precision)
+    gbt.save_metadata(f"{cm.path}/tuned", {**cm.meta, "threshold": threshold, "min_precision": min_precision})
+    return reduce(DataFrame.unionByName, [
+        metrics.classification_metrics(scored.filter(F.col("split") == split), threshold).select(
+            F.lit(split).alias("split"), F.lit(threshold).alias("threshold"), "tp", "fp", "fn", "tn", "precision", "recall")
+        for split in ("validation", "test")])
+
+
+def forecast_rows(features: DataFrame, fitted: date, tested: date) -> DataFrame:
+    """Rows to fit, validate (10 %, stratified) and test the one-year forecast on, each from its own snapshot.
+
+    Unknown values count as 0.
+    """
+    known = fill_missing(features).withColumnRenamed("will_churn", "churn_label")
+    earlier = stratified_split(known.filter(F.col("snapshot") == fitted).select("user_id", "churn_label"), "user_id",
+                               "churn_label", params.VALIDATION_FRACTION, params.SEED, held_out="validation", kept="fit")
+    fit = known.filter(F.col("snapshot") == fitted).join(earlier.drop("churn_label"), "user_id")
+    both = fit.unionByName(known.filter(F.col("snapshot") == tested).withColumn("split", F.lit("test")))
+    return feature_array(both, FORECAST_PREDICTORS, ("user_id", "churn_label", "split"))
+
+
+def churn_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast who will write no review in the next year: fitted on one year's users, tested on the next year's.
+
+    The model and its test metrics are stored like those of the churn model.
+    """
+    features = churn_forecast_features(spark, tables_dir)
+    folder = f"{output_dir(spark, 'churn_forecast_model', tables_dir)}/{content_key(features)}"
+    cm = stored_model(spark, folder, lambda: forecast_rows(features, *params.FORECAST_SNAPSHOTS), FORECAST_PREDICTORS)
+    return evaluated(spark, cm).withColumnRenamed("churn_label", "will_churn")

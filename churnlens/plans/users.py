@@ -158,8 +158,8 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
             T.DecimalType, T.BooleanType)
 
 
-def feature_array(features: DataFrame, predictors=ops.PREDICTORS) -> DataFrame:
-    """``user_id, churn_label, features``: the predictors as an array of doubles.
+def feature_array(features: DataFrame, predictors=ops.PREDICTORS, keep=("user_id", "churn_label")) -> DataFrame:
+    """The columns to ``keep`` and ``features``: the predictors as an array of doubles.
 
     Raises ``TypeError`` when a predictor column is not numeric or boolean.
     """
@@ -172,7 +172,7 @@ def feature_array(features: DataFrame, predictors=ops.PREDICTORS) -> DataFrame:
         raise TypeError(f"predictors must be numeric or boolean, got {[(c, types[c].simpleString()) for c in bad]}")
     values = [F.col(c).cast("int").cast("double") if isinstance(types[c], T.BooleanType)
               else F.col(c).cast("double") for c in predictors]
-    return features.select("user_id", "churn_label", F.array(*values).alias("features"))
+    return features.select(*keep, F.array(*values).alias("features"))
 
 
 def model_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,3 +99,50 @@ def test_model_key_follows_the_content(spark):
     assert key == modelling.content_key(spark.createDataFrame(rows[::-1], schema))
     changed = [("a", 0, 0.5), ("b", 1, 1.5), ("c", 0, None)]
     assert key != modelling.content_key(spark.createDataFrame(changed, schema))
+
+
+def test_explanations_add_up_to_the_scores(spark, sf001):
+    found = modelling.churn_score_explanations(spark, sf001)
+    gap = F.abs(F.col("base_score") + F.aggregate("contributions", F.lit(0.0), lambda a, b: a + b) - F.col("score"))
+    assert found.filter(gap > 1e-6).isEmpty() and found.select("base_score").distinct().count() == 1
+    scores = modelling.churn_model_scores(spark, sf001).select("user_id", F.col("churn_probability").alias("p"))
+    assert found.join(scores, "user_id").filter("p = churn_probability").count() == scores.count() == found.count()
+
+
+def test_tuned_threshold_is_the_best_of_all(spark):
+    # made-up scores with ties
+    rows = [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.7), (1, 0.7), (1, 0.6), (0, 0.5), (1, 0.4), (0, 0.3)]
+    scored = spark.createDataFrame(rows, "label int, score double")
+
+    def best(target):
+        found = []
+        for t in {s for _, s in rows}:
+            tp, n = sum(y for y, s in rows if s >= t), sum(s >= t for _, s in rows)
+            found += [(tp, t)] if tp / n >= target else []
+        return max(found)[1] if found else 0.5
+
+    for target in (0.5, 0.7, 0.75, 0.8, 0.9, 1.0):
+        assert metrics.tuned_threshold(scored, target) == best(target)
+    assert metrics.tuned_threshold(scored.filter("label = 0"), 0.8) == 0.5
+
+
+def test_tuning_saves_a_copy_that_batch_scoring_uses(spark, sf001):
+    rows = {r.split: r for r in modelling.churn_threshold_tune(spark, sf001).collect()}
+    threshold = rows["validation"].threshold
+    assert threshold == rows["test"].threshold and (threshold == 0.5 or rows["validation"].precision >= 0.8)
+    cm = modelling.trained_churn_model(spark, sf001)
+    assert cm.threshold == 0.5
+    tuned = modelling.batch_score(spark, f"{cm.path.removesuffix('/final')}/final/tuned", users.features_of(spark, sf001))
+    assert tuned.filter((F.col("churn_probability") >= threshold).cast("int") != F.col("pred")).isEmpty()
+
+
+def test_forecast_rows_keep_the_snapshots_apart(spark, sf001):
+    found = modelling.churn_forecast_backtest(spark, sf001)
+    later = users.churn_forecast_features(spark, sf001).filter("snapshot = DATE '2021-01-19'")
+    assert sorted(found.select("user_id", "will_churn").collect()) == sorted(later.select("user_id", "will_churn").collect())
+
+
+def test_every_validation_user_is_scored_however_few_are_fitted(spark):
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("user_id"))
+    assert 300 < modelling.bounded(rows, most=400).count() < 500
+    assert modelling.bounded(rows, most=4000).count() == 4000
