@@ -15,4 +15,4 @@ Layout:
 * ``churnlens.streaming`` Structured Streaming versions of the ingest and activity jobs
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -13,7 +13,7 @@ from churnlens.sources.workspace import ensure_checkpoint_dir
 
 REVIEW_FIELDS = ("user_id", "business_id", "stars", "useful", "funny", "cool", "text")
 
-# Review ids that are broadcast at most (some 30 MB of them); beyond it they are joined by a shuffle.
+# Keys that are broadcast at most, some 30 MB of them.
 BROADCAST_IDS = 500_000
 
 
@@ -36,6 +36,18 @@ def merge_repeated_reviews(review: DataFrame, fields: Sequence[str] = REVIEW_FIE
     return review.groupBy("review_id").agg(*aggs)
 
 
+def matching(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the stored, distinct ``keys``; null matches null.
+
+    The keys are counted first: few are broadcast, so that ``df`` is only filtered where
+    it is read, and many are joined by a shuffle.
+    """
+    wanted = keys.select(F.col(key).alias("_wanted"))
+    if keys.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return df.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 def merge_with_text_length(review: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``merge_repeated_reviews`` with ``text_length``, the code points of the merged text, instead of the text.
 
@@ -50,13 +62,10 @@ def merge_with_text_length(review: DataFrame, fields: Sequence[str]) -> DataFram
         F.max(text_length("text")).alias("text_length"),
         F.coalesce(F.min(digest) != F.max(digest), F.lit(False)).alias("_revised")).checkpoint()
     revised = merged.filter("_revised").drop("_revised", "text_length")
-    count = revised.count()
     once = merged.filter("NOT _revised").drop("_revised")
-    if not count:
+    if revised.isEmpty():
         return once
-    ids = revised.select(F.col("review_id").alias("_id"))
-    ids = F.broadcast(ids) if count <= BROADCAST_IDS else ids
-    texts = (review.join(ids, F.col("review_id").eqNullSafe(F.col("_id")), "left_semi")
+    texts = (matching(review, revised.select("review_id"), "review_id")
              .groupBy(F.col("review_id").alias("_id")).agg(text_length(F.max("text")).alias("text_length")))
     again = revised.join(texts, F.col("review_id").eqNullSafe(F.col("_id"))).drop("_id")
     return once.unionByName(again)

@@ -1,9 +1,7 @@
-"""Incremental refresh of the stored user features and business profile.
+"""Refresh the stored user features and business profile with newly arrived reviews.
 
-Instead of rebuilding from all history, newly arrived reviews are merged into
-a review store (see ``churnlens.streaming.store``); only the users or
-businesses they touch are recomputed and merged into the stored table by key.
-Merging the same reviews twice changes nothing.
+Only the users or businesses that the new reviews touch are computed anew; the others
+keep their stored rows.
 """
 
 from __future__ import annotations
@@ -13,17 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens import params
-from churnlens.functions.columns import clean_state, parse_event_time, ratio, ts_lit
-from churnlens.operators.businesses import (
-    PROFILE_COLUMNS, checkin_totals, quiet_flag, rating_drop_flag, review_stats_from_merged,
-)
-from churnlens.operators.users import FEATURE_COLUMNS, churn_label, user_profile_features
+from churnlens.functions.columns import parse_event_time, ts_lit
+from churnlens.operators.businesses import business_profile
+from churnlens.operators.refresh import refreshed
+from churnlens.operators.users import user_features
 from churnlens.plans.common import Tables, output_dir
-from churnlens.sources.schemas import BUSINESS_PROFILE_COLUMNS
 from churnlens.sources.sinks import write_parquet
-from churnlens.sources.workspace import fresh_dir
-from churnlens.streaming.store import ReviewStore, bucket_count, read_keyed, upsert_by_key
 
 # Reviews dated before this instant (or undated) form the initial build; the rest arrive later.
 REFRESH_SPLIT = datetime(2021, 7, 1, 0, 0, 0)
@@ -35,105 +28,34 @@ def initial_and_later(review: DataFrame, split: datetime = REFRESH_SPLIT) -> tup
     return review.filter(~later), review.filter(later)
 
 
-def user_feature_store(spark: SparkSession, folder: str, buckets: int = 16) -> ReviewStore:
-    return ReviewStore(
-        spark, folder, ("user_id", "stars", "useful", "funny", "cool", "text"), "user_id", F.col("user_id"),
-        F.col("user_id").isNotNull(),
-        {"review_time": F.col("review_time"), "stars": F.col("stars"), "useful": F.col("useful"),
-         "funny": F.col("funny"), "cool": F.col("cool"), "text_len": F.length("text").cast("bigint")},
-        buckets)
-
-
-def summarise_user_features(reviewer: DataFrame, as_of: datetime = params.AS_OF):
-    """The 18 feature columns of the touched users, from their merged reviews and profiles."""
-    def summarise(members: DataFrame, touched: DataFrame) -> DataFrame:
-        n = F.count("stars")
-        per = members.groupBy("user_id").agg(
-            F.max("review_time").alias("last_review_date"),
-            F.coalesce(F.sum("useful"), F.lit(0)).cast("bigint").alias("useful_sum"),
-            F.coalesce(F.sum("funny"), F.lit(0)).cast("bigint").alias("funny_sum"),
-            F.coalesce(F.sum("cool"), F.lit(0)).cast("bigint").alias("cool_sum"),
-            F.avg("stars").alias("stars_mean"),
-            ratio(F.coalesce(F.sum("text_len"), F.lit(0)), n).alias("avg_len"),
-            F.when(n == 1, F.lit(0.0)).otherwise(F.sqrt(F.try_divide(F.var_samp("stars"), n))).alias("rating_std"))
-        per = per.withColumn("churn_label", churn_label(F.col("last_review_date"), as_of))
-        profiles = user_profile_features(reviewer.join(touched, "user_id", "left_semi"), as_of)
-        joined = per.join(profiles, "user_id", "left")
-        ints = ["review_count", "fans", "useful", "funny", "cool", "friends_count", "elite_years", "member_years"]
-        doubles = ["average_stars", "stars_mean", "avg_len", "rating_std"]
-        return joined.na.fill(0, subset=ints).na.fill(0.0, subset=doubles).select(*FEATURE_COLUMNS)
-    return summarise
-
-
-def refresh(spark: SparkSession, store: ReviewStore, path: str, rows: DataFrame, summarise) -> None:
-    touched, commit = store.apply(rows)
-    upsert_by_key(spark, path, store.key, touched, summarise(store.members_of(touched), touched), store.buckets)
-    commit()
-    touched.unpersist()
+def refresh_user_features(stored: DataFrame, newer: DataFrame, review: DataFrame, reviewer: DataFrame) -> DataFrame:
+    """The stored feature table after ``newer`` reviews; ``review`` holds all reviews, the newer ones included."""
+    return refreshed(stored, newer, review, "user_id",
+                     lambda copies, touched: user_features(copies, reviewer.join(touched, "user_id", "left_semi")))
 
 
-def user_features_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the feature table from the earlier reviews, then merge in the later ones.
+def refresh_profile(stored: DataFrame, newer: DataFrame, review: DataFrame, business: DataFrame,
+                    checkin: DataFrame) -> DataFrame:
+    """The stored business profile after ``newer`` reviews; ``review`` holds all reviews, the newer ones included."""
+    def summarise(copies: DataFrame, touched: DataFrame) -> DataFrame:
+        listed, checked = (df.join(touched, "business_id", "left_semi") for df in (business, checkin))
+        return business_profile(listed, copies, checked)
+    return refreshed(stored, newer, review, "business_id", summarise)
+
 
-    The initial table is also kept as written; the returned table is the
-    refreshed one, equal to a full rebuild.
-    """
+def user_features_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store the feature table from the earlier reviews, then merge in the later ones."""
     t = Tables(spark, tables_dir)
     folder = output_dir(spark, "user_features_upsert", tables_dir)
-    root = fresh_dir(spark, "user_features_upsert_store")
-    store = user_feature_store(spark, root, bucket_count(spark, root, t.review.count()))
     initial, later = initial_and_later(t.review)
-    summarise = summarise_user_features(t.reviewer)
-    features = f"{store.root}/features"
-    refresh(spark, store, features, initial, summarise)
-    write_parquet(read_keyed(spark, features, "user_id"), f"{folder}/initial_features")
-    refresh(spark, store, features, later, summarise)
-    return read_keyed(spark, features, "user_id").select(*FEATURE_COLUMNS)
-
-
-def business_review_store(spark: SparkSession, folder: str, buckets: int = 16) -> ReviewStore:
-    return ReviewStore(spark, folder, ("business_id", "stars"), "business_id", F.col("business_id"),
-                       F.col("business_id").isNotNull() & F.col("review_time").isNotNull(),
-                       {"review_time": F.col("review_time"), "stars": F.col("stars")}, buckets)
-
-
-def summarise_profiles(business: DataFrame, checkin: DataFrame, as_of: datetime = params.AS_OF):
-    """Profile rows of the touched businesses: listing, review statistics, check-ins and flags."""
-    def summarise(members: DataFrame, touched: DataFrame) -> DataFrame:
-        listing = business.join(touched, "business_id", "left_semi").select(
-            *[clean_state("state").alias("state") if c == "state" else F.col(c) for c in BUSINESS_PROFILE_COLUMNS])
-        stats = review_stats_from_merged(members, as_of)
-        checkins = checkin_totals(checkin.join(touched, "business_id", "left_semi"))
-        joined = listing.join(stats, "business_id", "left").join(checkins, "business_id", "left")
-        joined = joined.withColumns({
-            "no_review_recent": quiet_flag(F.col("date_last"), as_of),
-            "rating_drop": rating_drop_flag(F.col("cnt_hist"), F.col("cnt_recent"), F.col("star_hist"),
-                                            F.col("star_recent"))})
-        joined = joined.withColumn("churn_flag", F.coalesce(F.col("is_open") == 1, F.lit(False))
-                                   & F.col("no_review_recent") & F.col("rating_drop"))
-        return joined.select(*PROFILE_COLUMNS)
-    return summarise
+    stored = write_parquet(user_features(initial, t.reviewer), f"{folder}/initial_features")
+    return write_parquet(refresh_user_features(stored, later, t.review, t.reviewer), f"{folder}/features")
 
 
 def business_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the business profile from the earlier reviews, then merge in the later ones.
-
-    Every business row is in the initial profile; later reviews only rewrite the
-    businesses they touch.
-    """
+    """Build and store the profile of every business from the earlier reviews, then merge in the later ones."""
     t = Tables(spark, tables_dir)
     folder = output_dir(spark, "business_profile_upsert", tables_dir)
-    root = fresh_dir(spark, "business_profile_upsert_store")
-    store = business_review_store(spark, root, bucket_count(spark, root, t.review.count()))
     initial, later = initial_and_later(t.review)
-    summarise = summarise_profiles(t.business, t.checkin)
-    profile = f"{store.root}/profile"
-    everyone = t.business.select("business_id")
-    touched, commit = store.apply(initial)
-    upsert_by_key(spark, profile, "business_id", everyone,
-                  summarise(store.members_of(touched), everyone), store.buckets)
-    commit()
-    touched.unpersist()
-    write_parquet(read_keyed(spark, profile, "business_id"), f"{folder}/initial_profile")
-    refresh(spark, store, profile, later, summarise)
-    return read_keyed(spark, profile, "business_id").select(*PROFILE_COLUMNS)
+    stored = write_parquet(business_profile(t.business, initial, t.checkin), f"{folder}/initial_profile")
+    return write_parquet(refresh_profile(stored, later, t.review, t.business, t.checkin), f"{folder}/profile")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.plans.common import Tables, output_dir
+from churnlens.plans.common import output_dir
 from churnlens.streaming import jobs
-from churnlens.streaming.store import bucket_count
 
 
 def review_source(tables_dir: str) -> str:
@@ -15,10 +14,7 @@ def review_source(tables_dir: str) -> str:
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str, start) -> DataFrame:
-    """Start ``job`` on the review stream; the store is bucketed for the review table's size."""
-    folder = output_dir(spark, job, tables_dir)
-    buckets = bucket_count(spark, folder, Tables(spark, tables_dir).review.count())
-    return start(spark, review_source(tables_dir), folder, buckets=buckets)
+    return start(spark, review_source(tables_dir), output_dir(spark, job, tables_dir))
 
 
 def review_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

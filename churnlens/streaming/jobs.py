@@ -1,16 +1,17 @@
 """Streaming jobs over the review feed.
 
-Each job reads review rows as a stream with the declared review schema (any
-file batch sizes), hands every micro-batch to ``foreachBatch``, and upserts it
-into keyed tables through a ``ReviewStore``. Spark records stream progress in
-the checkpoint folder; together with the idempotent store this gives
-exactly-once results across stops and restarts. Late rows of any age are
-merged into the state they belong to; nothing is dropped by a watermark,
-because the merged review table is itself the state.
-
-``run`` processes everything available and stops (``availableNow``), which
-is how a scheduled job drains a landing folder; pass ``processing_time`` for a
-continuously running query.
+Each micro-batch is written as it came to ``reviews/batch=<number>``, and the users,
+businesses or months that it touches are computed anew from all reviews so far. Late
+rows of any age so revise the rows they belong to, and no watermark drops them.
+
+Two versions of a summary take turns: a batch reads the one that the batch before it
+wrote and overwrites the other. Spark keeps the progress in the checkpoint folder, and a
+batch replayed after a failure overwrites what it had left and starts from the same rows,
+so that stops and restarts neither lose nor repeat a review.
+
+``run`` processes everything available and stops (``availableNow``), which is how a
+scheduled job drains a landing folder; pass ``processing_time`` for a continuously running
+query.
 """
 
 from __future__ import annotations
@@ -22,13 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens import params
-from churnlens.functions.columns import ratio, ts_lit
-from churnlens.operators.businesses import quiet_flag
-from churnlens.operators.reviews import REVIEW_FIELDS, review_failure_reason
+from churnlens.functions.columns import parse_event_time, year_month
+from churnlens.operators.businesses import business_review_stats, quiet_flag
+from churnlens.operators.refresh import refreshed
+from churnlens.operators.reviews import merge_repeated_reviews, review_failure_reason
 from churnlens.operators.users import churn_label
 from churnlens.sources.schemas import REVIEW
-from churnlens.streaming.store import ReviewStore, read_keyed, read_state, upsert_by_key
-
 
 
 def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,184 +53,96 @@ def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint
 CURATED_COLUMNS = ("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "review_time")
 
 
-def review_ingest(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                  buckets: int = 16, processing_time: str | None = None) -> DataFrame:
-    """Validate streamed reviews, quarantine failures, keep one merged curated row per review id.
-
-    Quarantined rows are stored per batch id, so a replayed batch replaces its
-    own rows. Returns the curated table.
-    """
-    store = ReviewStore(spark, f"{folder}/curated", REVIEW_FIELDS, buckets=buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        reasoned = batch.withColumn("reason", review_failure_reason())
-        (reasoned.filter(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{folder}/quarantine"))
-        _, commit = store.apply(reasoned.filter(F.col("reason").isNull()).drop("reason"))
-        commit()
-
-    run(review_stream(spark, source, max_files_per_trigger), handle, f"{folder}/checkpoint", processing_time)
-    return store.reviews().select(*CURATED_COLUMNS)
-
-
-def _summarised(spark: SparkSession, store: ReviewStore, summary_path: str,
-                summarise: Callable[[DataFrame, DataFrame], DataFrame],
-                partial: Callable[[DataFrame], DataFrame] | None = None,
-                combine: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
-                ) -> Callable[[DataFrame, int], None]:
-    """A batch handler: merge the batch, bring touched summaries up to date, commit.
-
-    Without ``partial``, every touched entity is recomputed from all its
-    members. With it, only entities touched by re-sent reviews are recomputed
-    (before the merged reviews are committed, while their old versions are
-    still stored); entities touched only by first-seen reviews get
-    ``combine(stored summary, partial(new members))`` after the commit. A
-    replay after the commit sees those reviews as re-sent and recomputes them,
-    so no review is counted twice.
-    """
-    key = store.key
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched, commit = store.apply(batch)
-        if partial is None:
-            rows = summarise(store.members_of(touched), touched)
-            upsert_by_key(spark, summary_path, key, touched, rows, store.buckets)
-            commit()
-        else:
-            full = store.resent_keys
-            upsert_by_key(spark, summary_path, key, full, summarise(store.members_of(full), full), store.buckets)
-            commit()
-            added = store.first_members.join(full, key, "left_anti")
-            keys = added.select(key).distinct()
-            stored = read_state(spark, summary_path, key)
-            before = None if stored is None else stored.join(keys, key, "left_semi")
-            upsert_by_key(spark, summary_path, key, keys, combine(before, partial(added)), store.buckets)
-        touched.unpersist()
-        store.release()
-    return handle
-
-
-def user_activity_store(spark: SparkSession, folder: str, buckets: int = 16) -> ReviewStore:
-    return ReviewStore(spark, folder, ("user_id",), "user_id", F.col("user_id"),
-                       F.col("user_id").isNotNull() & F.col("review_time").isNotNull(),
-                       {"review_time": F.col("review_time")}, buckets)
-
-
-def partial_user_activity(members: DataFrame) -> DataFrame:
-    """First and last review time and review count per user, over some of its members."""
-    return members.groupBy("user_id").agg(F.min("review_time").alias("first_review_date"),
-                                          F.max("review_time").alias("last_review_date"),
-                                          F.count("*").alias("review_cnt"))
-
-
-def combine_user_activity(before: DataFrame | None, part: DataFrame, as_of=params.AS_OF,
-                          inactive_days=params.INACTIVE_DAYS) -> DataFrame:
-    """Stored activity plus the activity of new members (either side may be missing)."""
-    if before is None:
-        both = part
-    else:
-        old = before.select("user_id", *[F.col(c).alias(f"o_{c}") for c in
-                                         ("first_review_date", "last_review_date", "review_cnt")])
-        both = part.join(old, "user_id", "full_outer").select(
-            "user_id",
-            F.least("first_review_date", "o_first_review_date").alias("first_review_date"),
-            F.greatest("last_review_date", "o_last_review_date").alias("last_review_date"),
-            (F.coalesce("review_cnt", F.lit(0)) + F.coalesce("o_review_cnt", F.lit(0))).alias("review_cnt"))
-    return both.withColumn("churn_label", churn_label(F.col("last_review_date"), as_of, inactive_days))
-
-
-def summarise_user_activity(members: DataFrame, touched: DataFrame,
-                            as_of=params.AS_OF, inactive_days=params.INACTIVE_DAYS) -> DataFrame:
-    """First and last review, distinct review count and churn label per user."""
-    return combine_user_activity(None, partial_user_activity(members), as_of, inactive_days)
-
+def ingest_batch(batch: DataFrame, number: int, folder: str) -> None:
+    """Write the passing rows of a batch to ``curated`` and the others, with the reason, to ``quarantine``."""
+    reasoned = batch.withColumn("reason", review_failure_reason())
+    reasoned.filter("reason IS NULL").drop("reason").write.mode("overwrite").parquet(f"{folder}/curated/batch={number}")
+    reasoned.filter("reason IS NOT NULL").write.mode("overwrite").parquet(f"{folder}/quarantine/batch={number}")
 
-def user_activity(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                  buckets: int = 16, processing_time: str | None = None) -> DataFrame:
-    """Maintain per-user first and last review time, review count and churn label."""
-    store = user_activity_store(spark, f"{folder}/store", buckets)
-    handle = _summarised(spark, store, f"{folder}/user_activity", summarise_user_activity,
-                         partial_user_activity, combine_user_activity)
-    run(review_stream(spark, source, max_files_per_trigger), handle, f"{folder}/checkpoint", processing_time)
-    return read_keyed(spark, f"{folder}/user_activity", "user_id")
 
+def curated_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated table: one current row per review id over all batches.
 
-def business_activity_store(spark: SparkSession, folder: str, buckets: int = 16) -> ReviewStore:
-    return ReviewStore(spark, folder, ("business_id", "stars"), "business_id", F.col("business_id"),
-                       F.col("business_id").isNotNull() & F.col("review_time").isNotNull(),
-                       {"review_time": F.col("review_time"), "stars": F.col("stars")}, buckets)
+    Copies are merged when the table is read, so a batch costs no more than its own rows.
+    """
+    return merge_repeated_reviews(spark.read.parquet(f"{folder}/curated")).select(*CURATED_COLUMNS)
 
 
-def partial_business_activity(members: DataFrame, as_of=params.AS_OF, recent_days=params.RECENT_DAYS) -> DataFrame:
-    """Spans, counts and star sums per business over some of its members."""
-    recent = F.col("review_time") >= ts_lit(params.cutoff(as_of, recent_days))
-    return members.groupBy("business_id").agg(
-        F.min("review_time").alias("date_first"), F.max("review_time").alias("date_last"),
-        F.count("*").alias("cnt_hist"), F.count_if(recent).alias("cnt_recent"),
-        F.coalesce(F.sum("stars"), F.lit(0.0)).alias("_sum_hist"),
-        F.coalesce(F.sum(F.when(recent, F.col("stars"))), F.lit(0.0)).alias("_sum_recent"))
+def review_ingest(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
+                  processing_time: str | None = None) -> DataFrame:
+    """Validate streamed reviews, quarantine failures, keep one current row per review id."""
+    run(review_stream(spark, source, max_files_per_trigger),
+        lambda batch, number: ingest_batch(batch, number, folder), f"{folder}/checkpoint", processing_time)
+    return curated_reviews(spark, folder)
+
+
+def summary_path(folder: str, number: int) -> str:
+    """Where the summary as of batch ``number`` is stored."""
+    return f"{folder}/summary/{number % 2}"
+
+
+def summarise_batch(batch: DataFrame, number: int, folder: str, key: str,
+                    summarise: Callable[[DataFrame], DataFrame]) -> None:
+    """Store a batch, with ``key`` among its columns, and the summary as of it."""
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(f"{folder}/reviews/batch={number}")
+    review = spark.read.parquet(f"{folder}/reviews").filter(F.col("batch") <= number)
+    if number:
+        stored = spark.read.parquet(summary_path(folder, number - 1))
+        now = refreshed(stored, review.filter(F.col("batch") == number), review, key, lambda copies, _: summarise(copies))
+    else:
+        now = summarise(review)
+    now.write.mode("overwrite").parquet(summary_path(folder, number))
 
 
-def _both(c: str) -> F.Column:
-    """The new part's value plus the stored one (``o``-prefixed), missing sides counting 0."""
-    return F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"o{c}"), F.lit(0))
+def _summary(spark: SparkSession, source: str, folder: str, columns: list, key: str,
+             summarise: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None,
+             processing_time: str | None) -> DataFrame:
+    """Keep a summary of the stream up to date; returns it as of the last batch."""
+    stream = review_stream(spark, source, max_files_per_trigger).select("review_id", "date", *columns)
+    run(stream, lambda batch, number: summarise_batch(batch, number, folder, key, summarise),
+        f"{folder}/checkpoint", processing_time)
+    last = spark.read.parquet(f"{folder}/reviews").agg(F.max("batch")).first()[0]
+    return spark.read.parquet(summary_path(folder, last or 0))
 
 
-_BUSINESS_STATE = ("date_first", "date_last", "cnt_hist", "cnt_recent", "_sum_hist", "_sum_recent")
+def user_summary(review: DataFrame) -> DataFrame:
+    """First and last review, distinct review count and churn label per user."""
+    merged = merge_repeated_reviews(review, ("user_id",)).filter("user_id IS NOT NULL AND review_time IS NOT NULL")
+    per_user = merged.groupBy("user_id").agg(F.min("review_time").alias("first_review_date"),
+                                             F.max("review_time").alias("last_review_date"),
+                                             F.count("*").alias("review_cnt"))
+    return per_user.withColumn("churn_label", churn_label(F.col("last_review_date"), params.AS_OF, params.INACTIVE_DAYS))
 
 
-def combine_business_activity(before: DataFrame | None, part: DataFrame, as_of=params.AS_OF,
-                              inactive_days=params.INACTIVE_DAYS) -> DataFrame:
-    """Stored statistics plus those of new members; means and the flag follow from the sums."""
-    if before is None:
-        both = part
-    else:
-        old = before.select("business_id", *[F.col(c).alias(f"o{c}") for c in _BUSINESS_STATE])
-        both = part.join(old, "business_id", "full_outer").select(
-            "business_id", F.least("date_first", "odate_first").alias("date_first"),
-            F.greatest("date_last", "odate_last").alias("date_last"),
-            *[_both(c).alias(c) for c in ("cnt_hist", "cnt_recent", "_sum_hist", "_sum_recent")])
-    return both.select(
-        "business_id", "date_first", "date_last", "cnt_hist", "cnt_recent",
-        ratio("_sum_hist", "cnt_hist").alias("star_hist"), ratio("_sum_recent", "cnt_recent").alias("star_recent"),
-        quiet_flag(F.col("date_last"), as_of, inactive_days).alias("no_review_recent"), "_sum_hist", "_sum_recent")
+def user_activity(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
+                  processing_time: str | None = None) -> DataFrame:
+    """Maintain per-user first and last review time, review count and churn label."""
+    return _summary(spark, source, folder, ["user_id"], "user_id", user_summary, max_files_per_trigger, processing_time)
 
 
-def summarise_business_activity(members: DataFrame, touched: DataFrame, as_of=params.AS_OF,
-                                recent_days=params.RECENT_DAYS, inactive_days=params.INACTIVE_DAYS) -> DataFrame:
-    """Review statistics and the quiet flag per business (with the star sums behind the means)."""
-    return combine_business_activity(None, partial_business_activity(members, as_of, recent_days),
-                                     as_of, inactive_days)
+def business_summary(review: DataFrame) -> DataFrame:
+    """Review statistics and the quiet flag per business."""
+    return business_review_stats(review).withColumn("no_review_recent", quiet_flag(F.col("date_last")))
 
 
 def business_activity(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                      buckets: int = 16, processing_time: str | None = None) -> DataFrame:
+                      processing_time: str | None = None) -> DataFrame:
     """Maintain per-business review statistics and the quiet flag."""
-    store = business_activity_store(spark, f"{folder}/store", buckets)
-    handle = _summarised(spark, store, f"{folder}/business_activity", summarise_business_activity,
-                         partial_business_activity, combine_business_activity)
-    run(review_stream(spark, source, max_files_per_trigger), handle, f"{folder}/checkpoint", processing_time)
-    return read_keyed(spark, f"{folder}/business_activity", "business_id")
-
-
-def monthly_store(spark: SparkSession, folder: str, buckets: int = 16) -> ReviewStore:
-    return ReviewStore(spark, folder, ("user_id", "stars"), "review_month",
-                       F.date_format("review_time", "yyyy-MM"), F.col("review_time").isNotNull(),
-                       {"user_id": F.col("user_id"), "stars": F.col("stars")}, buckets)
+    return _summary(spark, source, folder, ["business_id", "stars"], "business_id", business_summary,
+                    max_files_per_trigger, processing_time)
 
 
-def summarise_months(members: DataFrame, touched: DataFrame) -> DataFrame:
+def month_summary(review: DataFrame) -> DataFrame:
     """Reviews, distinct reviewers and mean stars per month."""
-    return members.groupBy("review_month").agg(F.count("*").alias("reviews"),
-                                               F.countDistinct("user_id").alias("reviewers"),
-                                               F.avg("stars").alias("mean_stars"))
+    merged = merge_repeated_reviews(review, ("user_id", "stars")).filter("review_time IS NOT NULL")
+    return merged.groupBy(year_month("review_time").alias("review_month")).agg(
+        F.count("*").alias("reviews"), F.countDistinct("user_id").alias("reviewers"), F.avg("stars").alias("mean_stars"))
 
 
 def monthly_review_counts(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                          buckets: int = 16, processing_time: str | None = None) -> DataFrame:
+                          processing_time: str | None = None) -> DataFrame:
     """Maintain reviews, reviewers and mean stars per month; late rows revise their month."""
-    store = monthly_store(spark, f"{folder}/store", buckets)
-    handle = _summarised(spark, store, f"{folder}/months", summarise_months)
-    run(review_stream(spark, source, max_files_per_trigger), handle, f"{folder}/checkpoint", processing_time)
-    return read_keyed(spark, f"{folder}/months", "review_month")
+    month = year_month(parse_event_time("date")).alias("review_month")
+    return _summary(spark, source, folder, ["user_id", "stars", month], "review_month", month_summary,
+                    max_files_per_trigger, processing_time)

@@ -1,7 +1,9 @@
 """Incremental refreshes equal a full rebuild, and merging the same reviews twice changes nothing."""
 
+from pyspark.sql import functions as F
+
 from churnlens.plans import business_sql, incremental, user_sql
-from churnlens.streaming.store import read_keyed
+from churnlens.plans.common import Tables
 from tests.conftest import assert_frame_matches, assert_matches_sql
 
 
@@ -16,17 +18,19 @@ def test_business_profile_upsert_equals_full_build(spark, tables_dir):
 
 
 def test_merging_the_same_reviews_twice_changes_nothing(spark, tables_dir):
-    import tempfile
-    from churnlens.plans.common import Tables
     t = Tables(spark, tables_dir)
-    store = incremental.user_feature_store(spark, tempfile.mkdtemp(prefix="store-"), buckets=4)
-    summarise = incremental.summarise_user_features(t.reviewer)
-    path = f"{store.root}/features"
-    initial, later = incremental.initial_and_later(t.review)
-    incremental.refresh(spark, store, path, initial, summarise)
-    incremental.refresh(spark, store, path, later, summarise)
-    once = read_keyed(spark, path, "user_id").toPandas()
-    incremental.refresh(spark, store, path, later, summarise)
-    twice = read_keyed(spark, path, "user_id")
-    assert_frame_matches(twice, once, ["user_id"])
-    assert twice.count() == twice.select("user_id").distinct().count()
+    _, later = incremental.initial_and_later(t.review)
+    once = incremental.user_features_upsert(spark, tables_dir)
+    twice = incremental.refresh_user_features(once, later, t.review, t.reviewer)
+    assert_frame_matches(twice, once.toPandas(), ["user_id"])
+
+
+def test_untouched_users_keep_their_stored_row(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    _, later = incremental.initial_and_later(t.review)
+    marked = incremental.user_features_upsert(spark, tables_dir).withColumn("fans", F.lit(-1).cast("bigint"))
+    again = incremental.refresh_user_features(marked, later, t.review, t.reviewer)
+    sent = later.select("review_id").distinct()
+    touched = t.review.join(sent, "review_id", "left_semi").select("user_id").distinct()
+    assert again.join(touched, "user_id", "left_anti").filter("fans <> -1").isEmpty()
+    assert again.join(touched, "user_id", "left_semi").filter("fans = -1").isEmpty()

@@ -6,13 +6,16 @@ landed as several Parquet files in shuffled row order.
 
 import os
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.plans import stream_sql
+from churnlens.sources.schemas import REVIEW
 from churnlens.streaming import jobs
-from tests.conftest import assert_matches_sql, data_root
+from tests.conftest import assert_frame_matches, assert_matches_sql, data_root
 
 JOBS = [
     (jobs.review_ingest, stream_sql.REVIEW_STREAM_INGEST_SQL, ["review_id"]),
@@ -39,7 +42,7 @@ def landed(spark):
 def test_stream_equals_batch_answer(spark, landed, job, query, key, per_batch):
     odd, folder = landed
     out = tempfile.mkdtemp(prefix="stream-")
-    result = job(spark, f"{folder}/part=*", out, max_files_per_trigger=per_batch, buckets=4)
+    result = job(spark, f"{folder}/part=*", out, max_files_per_trigger=per_batch)
     assert_matches_sql(result, query, odd, key)
 
 
@@ -47,55 +50,30 @@ def test_stream_equals_batch_answer(spark, landed, job, query, key, per_batch):
 def test_stop_and_restart_neither_loses_nor_repeats(spark, landed, job, query, key):
     odd, folder = landed
     out = tempfile.mkdtemp(prefix="stream-")
-    job(spark, f"{folder}/part=[0-1]", out, max_files_per_trigger=1, buckets=4)
-    job(spark, f"{folder}/part=[0-1]", out, max_files_per_trigger=1, buckets=4)
-    result = job(spark, f"{folder}/part=*", out, max_files_per_trigger=2, buckets=4)
+    job(spark, f"{folder}/part=[0-1]", out, max_files_per_trigger=1)
+    job(spark, f"{folder}/part=[0-1]", out, max_files_per_trigger=1)
+    result = job(spark, f"{folder}/part=*", out, max_files_per_trigger=2)
     assert_matches_sql(result, query, odd, key)
 
 
-def test_a_batch_replayed_after_a_failed_commit_counts_once(spark, landed):
+def test_a_batch_replayed_after_a_failure_counts_once(spark, landed):
     odd, folder = landed
-    root = tempfile.mkdtemp(prefix="store-")
-    store = jobs.user_activity_store(spark, f"{root}/store", buckets=4)
-    path = f"{root}/summary"
-    batch = spark.read.parquet(f"{folder}/part=*")
-    touched, commit = store.apply(batch)
-    from churnlens.streaming.store import read_keyed, upsert_by_key
-    upsert_by_key(spark, path, "user_id", touched,
-                  jobs.summarise_user_activity(store.members_of(touched), touched), store.buckets)
-    # the merged reviews are never committed, as if the job died here; the batch is replayed
-    touched, commit = store.apply(batch)
-    upsert_by_key(spark, path, "user_id", touched,
-                  jobs.summarise_user_activity(store.members_of(touched), touched), store.buckets)
-    commit()
-    assert_matches_sql(read_keyed(spark, path, "user_id"), stream_sql.USER_ACTIVITY_STREAM_SQL, odd, ["user_id"])
-
-
-def test_a_crash_between_commit_and_combine_is_repaired_by_the_replay(spark, landed):
+    out = tempfile.mkdtemp(prefix="stream-")
+    parts = [spark.read.schema(REVIEW).parquet(f"{folder}/part={i}").select("review_id", "date", "user_id") for i in range(3)]
+    for number, part in enumerate(parts[:2]):
+        jobs.summarise_batch(part, number, out, "user_id", jobs.user_summary)
+    # the job died while it wrote the third batch, which has left some of its rows
+    parts[2].limit(3).write.parquet(f"{out}/reviews/batch=2")
+    jobs.summarise_batch(parts[2], 2, out, "user_id", jobs.user_summary)
+    jobs.summarise_batch(parts[2], 2, out, "user_id", jobs.user_summary)
+    expected = jobs.user_summary(reduce(DataFrame.unionByName, parts)).toPandas()
+    assert_frame_matches(spark.read.parquet(jobs.summary_path(out, 2)), expected, ["user_id"])
+
+
+def test_failing_rows_are_kept_with_their_reason(spark, landed):
     odd, folder = landed
-    from churnlens.streaming.store import read_keyed, upsert_by_key
-    root = tempfile.mkdtemp(prefix="store-")
-    store = jobs.business_activity_store(spark, f"{root}/store", buckets=4)
-    path = f"{root}/summary"
-    handle = jobs._summarised(spark, store, path, jobs.summarise_business_activity,
-                              jobs.partial_business_activity, jobs.combine_business_activity)
-    handle(spark.read.parquet(f"{folder}/part=0"), 0)
-    batch = spark.read.parquet(f"{folder}/part=[1-4]")
-    touched, commit = store.apply(batch)
-    full = store.resent_keys
-    upsert_by_key(spark, path, "business_id", full,
-                  jobs.summarise_business_activity(store.members_of(full), full), store.buckets)
-    commit()
-    # the job dies here, before the first-seen reviews reach the summaries; the batch is replayed
-    handle(batch, 1)
-    assert_matches_sql(read_keyed(spark, path, "business_id"), stream_sql.BUSINESS_ACTIVITY_STREAM_SQL, odd,
-                       ["business_id"])
-
-
-def test_bucket_count_grows_with_the_input_and_is_kept(spark):
-    from churnlens.streaming.store import bucket_count
-    root = tempfile.mkdtemp(prefix="layout-")
-    assert bucket_count(spark, f"{root}/small", 10) == 16
-    assert bucket_count(spark, f"{root}/large", 100_000_000) == 256
-    assert bucket_count(spark, f"{root}/large", 10) == 256
-    assert bucket_count(spark, f"{root}/huge", 10**12) == 65536
+    out = tempfile.mkdtemp(prefix="stream-")
+    jobs.review_ingest(spark, f"{folder}/part=*", out, max_files_per_trigger=2)
+    kept, failed = (spark.read.parquet(f"{out}/{name}") for name in ("curated", "quarantine"))
+    assert kept.count() + failed.count() == spark.read.parquet(f"{odd}/review.parquet").count()
+    assert failed.filter("reason IS NULL").isEmpty() and not failed.isEmpty()
