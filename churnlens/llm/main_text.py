@@ -9,8 +9,10 @@ so articles that many pages copy stay whole.
 
 Markup that declares itself comes first: elements for navigation, forms, scripts and
 the like, or whose class or id names an advert, menu or comment list, never count as
-content. Where a page marks its article, the main text lies in that element, and what the
-site repeats inside it goes like any other node of low importance.
+content. Where a page marks its article, the main text lies in that element. Inside it a
+site's template shows as elements with a class or id, and each is judged by all that it
+holds: a repeated box goes as a whole, while a repeated heading, table head or plain
+paragraph stays with the part of the article that it belongs to.
 
 Defined results: a null or empty page has no text. White space in a block becomes one
 blank, character references are decoded, and blocks are joined by line breaks in page
@@ -42,11 +44,16 @@ NAMED_ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
     r"|newsletter|notice|popup|promo|related|share|sharing|sidebar|skip|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])", re.IGNORECASE
 )
+#: Elements that belong to the text around them, whatever their class or id.
+LABELS = frozenset("h1 h2 h3 h4 h5 h6 caption figcaption summary thead tbody tfoot tr th td dt dd li".split())
 ASIDE_ROLES = frozenset("banner navigation contentinfo complementary search form dialog alert menu menubar".split())
 
 
 class Blocks(HTMLParser):
-    """Collects a page's blocks of text as (path, whether in the marked article, text)."""
+    """Collects a page's blocks of text as (path, whether in the marked article, text).
+
+    Inside the article the path ends at the closest element that a template could repeat.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -58,7 +65,10 @@ class Blocks(HTMLParser):
         if self.text:
             if text := " ".join("".join(self.text).split()):
                 inside = any(tag in ("article", "main") for tag, _, _ in self.open)
-                self.found.append((">".join(name for _, name, _ in self.open), inside, text))
+                path = [(tag, name) for tag, name, _ in self.open]
+                while inside and path[-1][0] not in ("article", "main") and (path[-1][0] in LABELS or path[-1][0] == path[-1][1]):
+                    path.pop()
+                self.found.append((">".join(name for _, name in path), inside, text))
             self.text = []
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -119,9 +129,12 @@ def parts(html: str | None) -> tuple[int, list[dict], list[dict]]:
     """A digest of a page's content, the content in runs of equal path, and what each node of the page looks like and says."""
     found = blocks(html)
     content = [b for b in found if b[1]] or found
-    nodes: dict[str, list[str]] = {}
-    for path, _, text in found:
-        nodes.setdefault(path, []).append(text)
+    nodes: dict[str, list[str]] = {path: [] for path, _, _ in found}
+    for path, inside, text in found:
+        for end in [i for i, c in enumerate(path) if c == ">"] if inside else []:
+            if path[:end] in nodes:
+                nodes[path[:end]].append(text)
+        nodes[path].append(text)
     ids = {path: digest(path) for path in nodes}
     runs = [{"path": ids[path], "text": "\n".join(text for _, _, text in run)} for path, run in groupby(content, key=lambda b: b[0])]
     return digest("\n".join(run["text"] for run in runs)), runs, [{"path": ids[p], "look": len(t), "says": digest("\n".join(t))} for p, t in nodes.items()]

@@ -188,6 +188,16 @@ def test_main_text_drops_what_a_site_repeats_inside_its_articles(spark):
     assert found == {i: f"Day {i}\nStory {i}" if i < 8 else "Day 0\nStory 0\nRead our guide" for i in range(16)}
 
 
+def test_main_text_keeps_repeated_headings_and_drops_repeated_boxes(spark):
+    page = (
+        '<article><header><h1>Dish {0}</h1></header><div class="recipe"><h2 class="part">Ingredients</h2><ul><li>{0} eggs</ul><p>Serves four'
+        '<table><tr><th>Step<tr><td>Stir {0} times</table></div><div class="box"><h3>More</h3><p>Read our guide</div></article>'
+    )
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    found = {r[0]: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"), "page_id", "url", "html").collect()}
+    assert found == {i: f"Dish {i}\nIngredients\n{i} eggs\nServes four\nStep\nStir {i} times" for i in range(8)}
+
+
 def test_lists_hold_as_of_the_fetch(spark):
     edits = spark.createDataFrame([("a.example", "block", 10), ("a.example", "remove", 20), ("a.example/ok", "allow", 12), (None, "block", 1)], "entry string, action string, at int")
     urls = [("http://a.example/x", 9), ("http://w.A.example:80/x", 10), ("http://a.example/ok/1", 15), ("http://a.example/okay", 15), ("http://a.example", 20), (None, 15), ("http://a.example", None)]
