@@ -1,6 +1,7 @@
 """Each corpus operator against a brute-force version or an exact round trip, on small made-up rows."""
 
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -147,6 +148,21 @@ def test_misspelled_and_quoted_terms():
     assert scorer.features('they wrote "idiot" here')[0] < scorer.features("what an idiot here now")[0]
 
 
+def test_every_quotation_of_a_licence_is_found(spark):
+    # made-up texts that quote 47 words of a licence from anywhere, among other words
+    own = {label: licenses.plain_words(files("churnlens.llm").joinpath(f"license_texts/{label}.txt").read_text()) for label in ("mit", "apache", "bsd")}
+    quotes = [(label, i, text[i : i + 47]) for label, text in own.items() for i in range(0, len(text) - 47, 13 if label != "apache" else 97)]
+    rows = [(n, " ".join(["filler"] * (i % 70) + quote + ["other"] * 9)) for n, (_, i, quote) in enumerate(quotes)]
+    found = {r.doc_id: {(m.label, m.block) for m in r.matches} for r in licenses.license_matches(spark.createDataFrame(rows, "doc_id int, text string"), ["doc_id"], "text").collect()}
+    notices = [(label, set(licenses.plain_words(notice))) for label, notice in licenses.license_notices()]
+    for n, text in rows:
+        blocks = enumerate(licenses.overlapping(text.split()))
+        expected = {(label, 32 * b) for b, block in blocks for label, notice in notices if len(block & notice) >= 0.9 * len(notice) - 1e-9}
+        assert found[n] == expected
+    missed = [quotes[n][:2] for n in found if quotes[n][0] not in {label for label, _ in found[n]}]
+    assert len(missed) <= 0.02 * len(quotes), missed  # words that another licence has too
+
+
 def test_toxicity_learns_from_labels(spark):
     rows = [(f"{'calm words here ' * (i % 5 + 1)}{'blasted ' * (i % 2)}", i % 2) for i in range(80)] + [(None, 1), ("x", None)]
     frame = spark.createDataFrame(rows, "text string, toxic int")
