@@ -43,8 +43,17 @@ class Domains:
     weights: list[tuple[str, list[float]]]
 
 
+def fair_share(counts: list[int], most: int) -> float:
+    """The number of rows that each domain may give so that all together give ``most``, where small ones give all they have."""
+    for given, count in enumerate(sorted(counts)):
+        if count * (len(counts) - given) >= most:
+            return most / (len(counts) - given)
+        most -= count
+    return float("inf")
+
+
 def fit_domains(labelled: DataFrame, text: str, domain: str, max_rows: int = FIT_ROWS) -> Domains:
-    """Word statistics of the domains in at most ``max_rows`` labelled rows, as many of each domain where it has them, chosen by a hash of their text."""
+    """Word statistics of the domains in at most ``max_rows`` different labelled texts, as many of each domain where it has them, chosen by a hash of their text."""
     rows = labelled.select(F.col(text).alias("text"), F.col(domain).cast("string").alias("domain")).filter("domain is not null")
     counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().orderBy("domain").limit(DOMAINS + 1).collect()}
     if len(counts) > DOMAINS:
@@ -53,7 +62,9 @@ def fit_domains(labelled: DataFrame, text: str, domain: str, max_rows: int = FIT
     if names:
         total = F.element_at(F.create_map(*(F.lit(x) for item in counts.items() for x in item)), F.col("domain"))
         place = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53) * total  # a row's expected place within its domain
-        rows = rows.orderBy(place, "domain").limit(max_rows)
+        # Copies count once, and one task only sees texts that can be among the first: twice as many as asked for.
+        near = rows.filter(place <= fair_share([*counts.values()], 2 * max_rows)).distinct()
+        rows = near.orderBy(place, "domain").limit(max_rows)
     rows = stored(rows)
     sums = [F.count_if(F.col("domain") == n).alias(str(i)) for i, n in enumerate(names)]
     found = rows.select("domain", F.explode(words(F.col("text"))).alias("word")).filter("word != ''")

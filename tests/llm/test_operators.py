@@ -190,6 +190,12 @@ def test_rare_domains_are_fitted(spark):
         mixing.rates(frame, "id", "text", domains, targets={"other": 1})
 
 
+def test_fair_shares_add_up():
+    for counts, most in (([5, 100, 1000], 200), ([3, 3, 3], 6), ([10**9, 7], 40_000), ([1], 1)):
+        assert sum(min(c, mixing.fair_share(counts, most)) for c in counts) == pytest.approx(most)
+    assert mixing.fair_share([5, 6], 100) == float("inf") == mixing.fair_share([], 5)
+
+
 def test_main_text_without_marked_articles(spark):
     page = '<nav>menu</nav><div class="top">Same every day</div><div class="story"><p>News &amp; more {0}<p>second  {0}</div><div class="comments">me</div>'
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(8, None, None), (9, "x", "<article><h1>T</h1>body<br>text</article><footer>f")]
