@@ -79,6 +79,19 @@ def null_rates(df: DataFrame, name: str, top: int = 10) -> DataFrame:
         F.lit(name).alias("table_name"), "column_name", F.col("null_rate").cast("double"))
 
 
+def table_checks(df: DataFrame, name: str, faults: Mapping[str, Column] | None = None, top: int = 0) -> DataFrame:
+    """``table_name, check, subject, value``: row count, rows with each fault, and the ``top`` null rates, in one pass."""
+    def found(check: str, value: Column, subject: str | None = None) -> Column:
+        return F.struct(F.lit(name).alias("table_name"), F.lit(check).alias("check"),
+                        F.lit(subject).cast("string").alias("subject"), value.cast("double").alias("value"))
+
+    checks = [found("rows", F.count("*")), *[found(check, F.count_if(fault)) for check, fault in (faults or {}).items()]]
+    rates = [found("null_rate", F.avg(_missing(f).cast("double")), f.name) for f in df.schema.fields] if top else []
+    rows = df.agg(F.array(*checks, *rates).alias("c")).select(F.explode("c").alias("c")).select("c.*")
+    place = F.row_number().over(Window.partitionBy("check").orderBy(F.col("value").desc_nulls_last(), F.col("subject")))
+    return rows.withColumn("_rn", place).filter((F.col("check") != "null_rate") | (F.col("_rn") <= top)).drop("_rn")
+
+
 def invalid_codes(df: DataFrame, column: str = "state", pattern: str = STATE_PATTERN) -> DataFrame:
     """Distinct values not matching ``pattern`` (null included) with their row counts."""
     bad = df.filter(~F.coalesce(F.col(column).rlike(pattern), F.lit(False)))
@@ -88,7 +101,12 @@ def invalid_codes(df: DataFrame, column: str = "state", pattern: str = STATE_PAT
 def range_violations(df: DataFrame, column: str = "stars", lo: float = params.STARS_LO,
                      hi: float = params.STARS_HI) -> DataFrame:
     """Rows whose value is null or outside ``[lo, hi]``."""
-    return df.filter(~F.coalesce(F.col(column).between(lo, hi), F.lit(False)))
+    return df.filter(outside(column, lo, hi))
+
+
+def outside(column: str = "stars", lo: float = params.STARS_LO, hi: float = params.STARS_HI) -> Column:
+    """Whether a value is null or outside ``[lo, hi]``."""
+    return ~F.coalesce(F.col(column).between(lo, hi), F.lit(False))
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -81,28 +81,17 @@ def _check(table: str, check: str, df: DataFrame) -> DataFrame:
 
 
 def raw_data_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One profile report over whole tables: counts, null rates and the planted faults.
+    """One profile report over whole tables: counts, null rates and faulty values, each table read once for them.
 
     Written as a single CSV report; returns the stored report.
     """
     raw = _raw(spark, tables_dir)
     review, business = raw["review"], raw["business"]
-    checks = []
-    counts = quality.row_counts(raw).select("table_name", F.lit(None).cast("string").alias("subject"),
-                                            F.col("row_count").alias("value"))
-    checks.append(counts.select("table_name", F.lit("rows").alias("check"), "subject",
-                                F.col("value").cast("double")))
-    for name in PROFILED:
-        rates = quality.null_rates(raw[name], name)
-        checks.append(rates.select("table_name", F.lit("null_rate").alias("check"),
-                                   F.col("column_name").alias("subject"), F.col("null_rate").alias("value")))
+    faults = {"review": {"bad_stars": quality.outside("stars"), "bad_dates": parse_event_time("date").isNull()}}
+    checks = [quality.table_checks(df, name, faults.get(name), top=10 if name in PROFILED else 0) for name, df in raw.items()]
     states = quality.invalid_codes(business, "state", STATE_PATTERN)
     checks.append(_check("business", "invalid_state", states.select(
         F.col("state").alias("subject"), F.col("businesses").alias("value"))))
-    bad_stars = quality.range_violations(review).agg(F.count("*").alias("value"))
-    checks.append(_check("review", "bad_stars", bad_stars.select(F.lit(None).alias("subject"), "value")))
-    bad_dates = review.agg(F.count_if(parse_event_time("date").isNull()).alias("value"))
-    checks.append(_check("review", "bad_dates", bad_dates.select(F.lit(None).alias("subject"), "value")))
     orphans = quality.orphan_keys(review, business, "business_id").agg(F.count("*").alias("value"))
     checks.append(_check("review", "orphan_reviews", orphans.select(F.lit(None).alias("subject"), "value")))
     report = reduce(DataFrame.unionByName, checks)

@@ -10,6 +10,7 @@ from churnlens import params
 from churnlens.functions.columns import parse_event_time, ratio
 from churnlens.operators import history, relational
 from churnlens.operators.friends import friend_churn
+from churnlens.operators.quality import value_counts
 from churnlens.operators.relational import restrict_to_ids
 from churnlens.operators import users as ops
 from churnlens.operators.split import stratified_split, time_split
@@ -127,7 +128,7 @@ def churn_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per label overall and within the train and test split, with shares."""
     split = labelled_split(spark, tables_dir)
     tagged = split.select("churn_label", F.explode(F.array(F.lit("all"), F.col("split"))).alias("split"))
-    counts = tagged.groupBy("split", "churn_label").agg(F.count("*").alias("users"))
+    counts = value_counts(tagged, "churn_label", by=["split"]).withColumnRenamed("count", "users")
     grid = spark.createDataFrame([(s, lab) for s in ("all", "train", "test") for lab in (0, 1)],
                                  "split string, churn_label int")
     full = grid.join(F.broadcast(counts), ["split", "churn_label"], "left").withColumn(
@@ -177,7 +178,7 @@ def feature_array(features: DataFrame, predictors=ops.PREDICTORS, keep=("user_id
 
 def model_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user feature table as a 15-double predictor array and the label."""
-    return feature_array(features_of(spark, tables_dir))
+    return feature_array(ops.drop_leakage(features_of(spark, tables_dir)))
 
 
 def user_churn_history(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
