@@ -56,7 +56,11 @@ class ChurnModel:
 
     def score(self, rows: DataFrame, keep=("user_id",)) -> DataFrame:
         """Probability from the trees up to the best round, and the thresholded label."""
-        scored = gbt.score(rows, self.table, self.best_round, list(keep))
+        if self.best_round == self.table.rounds:
+            whole = gbt.whole_scores(rows, self.model, keep, "_whole")
+            scored = whole.select(*keep, F.col("_whole.probability").alias("churn_probability"))
+        else:
+            scored = gbt.score(rows, self.table, self.best_round, list(keep))
         return scored.withColumn("pred", (F.col("churn_probability") >= F.lit(self.threshold)).cast("int"))
 
 
@@ -227,25 +231,12 @@ def churn_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The most important predictors of the model at its best round, by split count and by gain.
 
-    Split counts and gains come from the model's node table, restricted to the
-    trees the model scores with; gain is the total weighted impurity decrease,
-    normalised to sum to 1.
+    Both are restricted to the trees that the model scores with; the gains of all predictors add up to 1.
     """
     cm = trained_churn_model(spark, tables_dir)
-    nodes = spark.read.parquet(f"{gbt.trees_path(cm.path, cm.meta)}/data").select(
-        F.col("treeID"), F.col("nodeData.split.featureIndex").alias("f"),
-        F.col("nodeData.leftChild").alias("left"), F.col("nodeData.gain").alias("gain"),
-        F.try_element_at(F.col("nodeData.impurityStats"), F.lit(1)).alias("w"))
-    splits = nodes.filter((F.col("left") >= 0) & (F.col("treeID") < cm.best_round))
-    names = F.element_at(F.array(*[F.lit(c) for c in cm.meta["feature_order"]]), F.col("f") + 1)
-    per = splits.groupBy(names.alias("feature")).agg(F.count("*").cast("double").alias("weight"),
-                                                     F.sum(F.col("gain") * F.col("w")).alias("gain"))
-    total = per.agg(F.sum("gain")).scalar()
-    long = per.select("feature", F.explode(F.array(
-        F.struct(F.lit("weight").alias("kind"), F.col("weight").alias("importance")),
-        F.struct(F.lit("gain").alias("kind"), F.try_divide(F.col("gain"), total).alias("importance")))).alias("k"))
-    long = long.select(F.col("k.kind").alias("kind"), "feature", F.col("k.importance").alias("importance"))
-    long = long.filter(F.col("importance") > 0)
+    found = gbt.split_importance(cm.table, cm.best_round, cm.meta["feature_order"])
+    wide = spark.createDataFrame(found, "feature string, weight double, gain double")
+    long = wide.unpivot(["feature"], ["weight", "gain"], "kind", "importance").filter(F.col("importance") > 0)
     rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.col("importance").desc(), "feature"))
     return (long.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= top)
             .select("kind", "rank", "feature", "importance"))
